@@ -258,3 +258,31 @@ def browse_languages(languages: DataFrame, dataset: str, search: str | None = No
 
 def browse_sites(sites: DataFrame, dataset: str, search: str | None = None) -> DataFrame:
     return search_sites(sites.where(F.col("dataset_name") == dataset), search)
+
+
+# Coordinate column name pairs tried in order, compared case-insensitively.
+COORDINATE_NAMES = [("latitude", "longitude"), ("lat", "lon"), ("lat", "lng"), ("y", "x")]
+
+
+def coordinate_columns(df: DataFrame) -> tuple[str, str]:
+    by_lower = {c.lower(): c for c in df.columns}
+    for lat, lon in COORDINATE_NAMES:
+        if lat in by_lower and lon in by_lower:
+            return by_lower[lat], by_lower[lon]
+    raise ValueError(f"no coordinate columns among {df.columns}")
+
+
+def filter_layer(layer: DataFrame, condition: str | Column,
+                 min_lat: float | None = None, max_lat: float | None = None,
+                 min_lon: float | None = None, max_lon: float | None = None) -> DataFrame:
+    """Rows of a map layer where the caller's condition holds (null is false),
+    inside the inclusive box when all four bounds are given."""
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    out = layer.where(F.coalesce(cond, F.lit(False)))
+    if None not in (min_lat, max_lat, min_lon, max_lon):
+        lat_c, lon_c = coordinate_columns(layer)
+        lat, lon = F.col(f"`{lat_c}`").cast("double"), F.col(f"`{lon_c}`").cast("double")
+        inside = (lat.between(min_lat, max_lat) & lon.between(min_lon, max_lon)
+                  & ~F.isnan(lat) & ~F.isnan(lon))
+        out = out.where(F.coalesce(inside, F.lit(False)))
+    return out

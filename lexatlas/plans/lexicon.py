@@ -253,3 +253,22 @@ WHERE dataset_name = '{SITE_DATASET}' AND {mappable_site('Latitude', 'Longitude'
 ORDER BY ALL NULLS FIRST
 LIMIT 100
 """
+
+
+# A caller's layer condition and box: genetics sites dated 2024, within +-60 by +-120.
+LAYER_CONDITION = "data_type = 'genetics' AND startswith(Date, '2024')"
+LAYER_BOX = (-60.0, 60.0, -120.0, 120.0)
+
+
+def filter_layer_job(spark: SparkSession, root: str) -> DataFrame:
+    sites = Corpus.load(spark, root).sites
+    return lx.filter_layer(sites, LAYER_CONDITION, *LAYER_BOX)
+
+
+# Sites meeting the condition inside the inclusive box.
+FILTER_LAYER_SQL = """
+SELECT * FROM site_records
+WHERE coalesce(data_type = 'genetics' AND starts_with(Date, '2024'), false)
+  AND Latitude BETWEEN -60.0 AND 60.0 AND Longitude BETWEEN -120.0 AND 120.0
+  AND NOT isnan(Latitude) AND NOT isnan(Longitude)
+"""

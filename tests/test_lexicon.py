@@ -25,6 +25,7 @@ JOBS = [
     (P.search_sites_job, P.SEARCH_SITES_SQL),
     (P.browse_languages_page_job, P.BROWSE_LANGUAGES_PAGE_SQL),
     (P.browse_sites_page_job, P.BROWSE_SITES_PAGE_SQL),
+    (P.filter_layer_job, P.FILTER_LAYER_SQL),
 ]
 
 
@@ -143,3 +144,15 @@ def test_empty_result_is_typed(spark, sf_small):
     out = lx.spatial_concept_query(c.forms, c.languages, c.parameters, ["NO SUCH CONCEPT"])
     assert out.count() == 0
     assert_same_rows(out, [])
+
+
+def test_filter_layer_box_only_with_all_bounds(spark, sf_small):
+    from lexatlas.sources.tables import Corpus
+
+    sites = Corpus.load(spark, sf_small).sites
+    everything = lx.filter_layer(sites, "true").count()
+    assert everything == sites.count()
+    assert lx.filter_layer(sites, "true", -10, 10, None, 20).count() == everything
+    boxed = lx.filter_layer(sites, "true", -10, 10, -20, 20).collect()
+    assert boxed and all(-10 <= r.Latitude <= 10 and -20 <= r.Longitude <= 20 for r in boxed)
+    assert lx.filter_layer(sites, "NULL").count() == 0
