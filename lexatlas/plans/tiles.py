@@ -82,3 +82,23 @@ SELECT data_type, dataset_name, ID, z::INTEGER AS z, x::INTEGER AS x, y::INTEGER
              / (ln(tan(pi() / 4 + radians(nn) / 2)) - ln(tan(pi() / 4 + radians(s) / 2))) + 0.5)::INTEGER AS py
 FROM ({_TILE_ROWS})
 """
+
+
+def tile_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Longitude and latitude bounds of every tile holding a point."""
+    from pyspark.sql import functions as F
+
+    from lexatlas.functions.tiles import tile_bounds
+
+    counts = tl.tile_point_counts(_points(spark, root), ZMIN, ZMAX)
+    return counts.select("data_type", "dataset_name", "z", "x", "y",
+                         tile_bounds(F.col("z"), F.col("x"), F.col("y")).alias("b")) \
+        .select("data_type", "dataset_name", "z", "x", "y", "b.*")
+
+
+# Bounds of every tile with a point.
+TILE_BOUNDS_SQL = f"""
+SELECT data_type, dataset_name, z::INTEGER AS z, x::INTEGER AS x, y::INTEGER AS y,
+       any_value(w) AS west, any_value(s) AS south, any_value(e) AS east, any_value(nn) AS north
+FROM ({_TILE_ROWS}) GROUP BY 1, 2, 3, 4, 5
+"""

@@ -119,3 +119,36 @@ SELECT l.dataset_name, l.ID,
        CASE WHEN {_OWN_OK} THEN 'language' WHEN c.country_code IS NOT NULL THEN 'country' END AS coord_source
 FROM (SELECT DISTINCT * FROM wl_languages) l LEFT JOIN country_points c ON l.Country = c.country_code
 """
+
+
+# Scope of a typical collection: basic concepts, two regions, at most 50 languages.
+COLLECT_CONCEPTS = ["WATER", "FIRE", "HAND", "SUN", "EYE", "STONE", "TREE", "NAME"]
+COLLECT_REGIONS = ["Africa", "Eurasia"]
+COLLECT_MAX_LANGUAGES = 50
+
+
+def collect_wordlist_job(spark: SparkSession, root: str) -> DataFrame:
+    c = Corpus.load(spark, root)
+    return wl.collect_wordlist(c.forms, c.languages, c.parameters, COLLECT_CONCEPTS,
+                               regions=COLLECT_REGIONS, max_languages=COLLECT_MAX_LANGUAGES)
+
+
+# The scoped long wordlist, languages ranked by attested concepts.
+COLLECT_WORDLIST_SQL = f"""
+WITH r AS (
+  SELECT f.dataset_name, l.ID AS language_id, l.Glottocode, l.Family, l.Name,
+         p.Concepticon_Gloss AS Concept, f.Value AS Form,
+         {coord('l.Latitude')} AS Latitude, {coord('l.Longitude')} AS Longitude
+  FROM {lexical_from()}
+  WHERE f.data_type = 'spoken_language' AND {valid_point('l.Latitude', 'l.Longitude')}
+    AND l.Macroarea IN ('Africa', 'Eurasia') AND {visible('f.Value')}
+    AND p.Concepticon_Gloss IN ('WATER', 'FIRE', 'HAND', 'SUN', 'EYE', 'STONE', 'TREE', 'NAME')),
+top AS (
+  SELECT dataset_name, language_id FROM (
+    SELECT dataset_name, language_id,
+           row_number() OVER (ORDER BY count(DISTINCT Concept) DESC, dataset_name, language_id) AS k
+    FROM r GROUP BY 1, 2) WHERE k <= 50)
+SELECT DISTINCT Glottocode, Family AS "Language Family", Name AS "Language Name", Concept, Form,
+       Latitude, Longitude, dataset_name AS Source
+FROM r JOIN top USING (dataset_name, language_id)
+"""

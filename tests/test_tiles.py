@@ -15,7 +15,7 @@ from lexatlas.plans import tiles as P
 from tests.helpers import assert_matches_sql
 
 JOBS = [(P.tile_points_job, P.TILE_POINTS_SQL), (P.tile_point_counts_job, P.TILE_POINT_COUNTS_SQL),
-        (P.tile_pixels_job, P.TILE_PIXELS_SQL)]
+        (P.tile_pixels_job, P.TILE_PIXELS_SQL), (P.tile_bounds_job, P.TILE_BOUNDS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])

@@ -14,6 +14,7 @@ JOBS = [
     (P.concept_coverage_by_dataset_job, P.CONCEPT_COVERAGE_BY_DATASET_SQL),
     (P.validate_wordlist_job, P.VALIDATE_WORDLIST_SQL),
     (P.fill_coordinates_job, P.FILL_COORDINATES_SQL),
+    (P.collect_wordlist_job, P.COLLECT_WORDLIST_SQL),
 ]
 
 
