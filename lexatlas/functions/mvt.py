@@ -159,3 +159,43 @@ def decode_tile(buf: bytes) -> list[dict]:
         del layer["values"]
         layers.append(layer)
     return layers
+
+
+_SMALL_VARINTS = [varint(i) for i in range(1 << 14)]
+_FEATURE_TYPE = key(FEATURE_TYPE, WIRE_VARINT) + varint(POINT)
+_TAGS_KEY = key(FEATURE_TAGS, WIRE_BYTES)
+_GEOMETRY_KEY = key(FEATURE_GEOMETRY, WIRE_BYTES)
+_FEATURE_KEY = key(LAYER_FEATURES, WIRE_BYTES)
+
+
+def _v(n: int) -> bytes:
+    return _SMALL_VARINTS[n] if n < 16384 else varint(n)
+
+
+def encode_points(px, py, keys, values, starts, key_index: dict[str, int]) -> tuple[list[bytes], list[bytes]]:
+    """Feature bytes and value bytes of many points at once.
+
+    The same bytes as :func:`point_feature` and :func:`string_value`, with
+    small varints and repeated values looked up instead of rebuilt.
+    """
+    value_cache: dict[str, bytes] = {}
+    feats, vals = [], []
+    for x, y, ks, vs, start in zip(px, py, keys, values, starts):
+        start = int(start)
+        tags = bytearray()
+        vbytes = bytearray()
+        for j, (k, v) in enumerate(zip(ks, vs)):
+            tags += _v(key_index[k])
+            tags += _v(start + j)
+            enc = value_cache.get(v)
+            if enc is None:
+                enc = string_value(v)
+                value_cache[v] = enc
+            vbytes += enc
+        x, y = int(x), int(y)
+        geom = b"\x09" + _v(zigzag(x)) + _v(zigzag(y))
+        body = (_TAGS_KEY + _v(len(tags)) + bytes(tags) + _FEATURE_TYPE
+                + _GEOMETRY_KEY + _v(len(geom)) + geom)
+        feats.append(_FEATURE_KEY + _v(len(body)) + body)
+        vals.append(bytes(vbytes))
+    return feats, vals

@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from lexatlas.functions import mvt
 from lexatlas.functions.coords import parse_coordinate
@@ -78,20 +78,16 @@ def tile_point_counts(points: DataFrame, zmin: int = 0, zmax: int = 8) -> DataFr
             .agg(F.count(F.lit(1)).alias("points")))
 
 
-FEATURE_TYPE = T.StructType([T.StructField("features", T.BinaryType()),
+ENCODED_TYPE = T.StructType([T.StructField("features", T.BinaryType()),
                              T.StructField("vals", T.BinaryType())])
 
 
-@F.pandas_udf(FEATURE_TYPE)
+@F.pandas_udf(ENCODED_TYPE)
 def _encode_points(px: pd.Series, py: pd.Series, keys: pd.Series, values: pd.Series,
-                   value_start: pd.Series) -> pd.DataFrame:
-    """Feature and value bytes of each point, its values indexed from value_start."""
+                   starts: pd.Series) -> pd.DataFrame:
+    """Feature and value bytes of each point, its values indexed from its start."""
     key_index = {k: i for i, k in enumerate(PROPERTY_KEYS)}
-    feats, vals = [], []
-    for x, y, ks, vs, start in zip(px, py, keys, values, value_start):
-        f, v, _ = mvt.encode_chunk([(int(x), int(y), list(zip(ks, vs)))], key_index, int(start))
-        feats.append(f)
-        vals.append(v)
+    feats, vals = mvt.encode_points(px, py, keys, values, starts, key_index)
     return pd.DataFrame({"features": feats, "vals": vals})
 
 
@@ -106,48 +102,50 @@ def _layer_prefix(lengths: pd.Series) -> pd.Series:
 
 
 def _concat_binary(arr: F.Column) -> F.Column:
-    return F.aggregate(arr, F.lit(b"").cast("binary"), lambda acc, b: F.concat(acc, b))
+    """Concatenate an array of binaries in linear time (a fold would copy the
+    growing prefix at every step)."""
+    return F.unhex(F.array_join(F.transform(arr, lambda b: F.hex(b)), ""))
 
 
-def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8,
-                 chunk_points: int = 50000) -> DataFrame:
+def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int = 256) -> DataFrame:
     """One Mapbox Vector Tile per (data_type, dataset_name, z, x, y) with points.
 
-    A point's values take indices value_start.. in its tile's value table:
-    the value count of the chunks before its chunk plus that of the points
-    before it in its chunk (windows over one chunk, or over one tile's few
-    chunk totals).  Features are encoded in vectorised batches that mix
-    tiles freely; a tile is then the ordered concatenation of its points'
-    bytes.
+    Points of a tile are hashed into ``chunks`` chunks, so no window or sort
+    ever holds a whole large tile.  Row keys are hashes of the point's
+    columns (deterministic, so the expanded points are shuffled once and the
+    shuffle is reused); copies of a point tie, which the running sum allows.
+    A point's values take indices from its start: the value count of the
+    chunks before its chunk (a window over one tile's chunk totals) plus that
+    of the points before it in its chunk (a running sum over one chunk).
+    Feature bytes come from a vectorised encoder over Arrow batches that mix
+    tiles freely; a tile is the concatenation of its points' bytes in start
+    order, done in the JVM.
     """
-    pix = (tile_pixels(points.withColumn("_uid", F.monotonically_increasing_id()), zmin, zmax)
-           .withColumn("_nv", F.size("prop_keys").cast("bigint")))
-    sizes = (pix.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n"))
-             .select(*TILE, F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk_points)).alias("_chunks")))
-    chunked = (pix.join(sizes, TILE)
-               .withColumn("chunk", F.pmod(F.xxhash64("_uid", "z"), F.col("_chunks"))))
-    in_chunk = (Window.partitionBy(*TILE, "chunk").orderBy("_uid")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    chunked = chunked.withColumn("_before", F.coalesce(F.sum("_nv").over(in_chunk), F.lit(0)))
-    per_chunk = chunked.groupBy(*TILE, "chunk").agg(F.sum("_nv").alias("_vals"))
+    uid = F.xxhash64("data_type", "dataset_name", "ID", "lat", "lon", "prop_values")
+    pix = (tile_pixels(points.withColumn("_uid", uid), zmin, zmax)
+           .withColumn("_nv", F.size("prop_keys").cast("bigint"))
+           .withColumn("chunk", F.pmod(F.xxhash64("_uid"), F.lit(chunks))))
+    part = TILE + ["chunk"]
+    in_chunk = Window.partitionBy(*part).orderBy("_uid")
+    running = (pix.withColumn("_upto", F.sum("_nv").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    per_chunk = running.groupBy(*part).agg(F.max("_upto").alias("_vals"))
     before = Window.partitionBy(*TILE).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(*TILE, "chunk",
-                               F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_offset"))
-    encoded = (chunked.join(offsets, TILE + ["chunk"])
-               .select(*TILE, "chunk", "_uid",
+    offsets = per_chunk.select(*part, F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_offset"))
+    start = F.col("_offset") + F.col("_upto") - F.col("_nv")
+    encoded = (running.join(offsets, part)
+               .select(*TILE, start.alias("_start"),
                        _encode_points(F.col("px"), F.col("py"), F.col("prop_keys"),
-                                      F.col("prop_values"),
-                                      F.col("_offset") + F.col("_before")).alias("e")))
+                                      F.col("prop_values"), start).alias("e")))
     tiles = (encoded.groupBy(*TILE)
              .agg(F.count(F.lit(1)).alias("n_features"),
-                  F.array_sort(F.collect_list(F.struct("chunk", "_uid", "e.features", "e.vals")))
-                  .alias("_parts")))
+                  F.array_sort(F.collect_list(F.struct("_start", "e.features", "e.vals"))).alias("_parts")))
     layer = F.concat(_layer_header(F.col("dataset_name")),
                      _concat_binary(F.transform("_parts", lambda p: p["features"])),
                      _concat_binary(F.transform("_parts", lambda p: p["vals"])))
     return (tiles.withColumn("_layer", layer)
-            .select(*TILE, F.col("n_features").cast("bigint").alias("n_features"),
-                    F.concat(_layer_prefix(F.length("_layer")), F.col("_layer")).alias("mvt")))
+            .withColumn("mvt", F.concat(_layer_prefix(F.length("_layer")), F.col("_layer")))
+            .select(*TILE, F.col("n_features").cast("bigint").alias("n_features"), "mvt"))
 
 
 def _as_uri(path: str) -> str:

@@ -17,11 +17,18 @@ OUTPUT_DIR_CONF = "spark.lexatlas.outputDir"
 
 
 def build_session(app_name: str = "lexatlas", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = "8g") -> SparkSession:
+    """A session with adaptive execution, UTC time and no web UI.
+
+    ``driver_memory`` applies to local masters only, where the driver is the
+    whole cluster; on a cluster it is set at submission.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and driver_memory:
+            builder = builder.config("spark.driver.memory", driver_memory)
     conf = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

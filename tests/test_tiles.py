@@ -57,8 +57,8 @@ def test_pyramid_decodes_to_pixels(spark, sf_small, scratch):
     pts = P._points(spark, sf_small)
     expected = Counter((r.data_type, r.dataset_name, r.z, r.x, r.y, r.px, r.py, r.ID)
                        for r in tl.tile_pixels(pts, 0, 3).collect())
-    for chunk in (50000, 7):
-        tiles = tl.tile_pyramid(pts, 0, 3, chunk_points=chunk).collect()
+    for chunks in (256, 1, 3):
+        tiles = tl.tile_pyramid(pts, 0, 3, chunks=chunks).collect()
         got = Counter()
         for t in tiles:
             (layer,) = decode_tile(t.mvt)
@@ -89,3 +89,16 @@ def test_pyramid_job_writes_tile_files(spark, sf_tiny, scratch):
     with open(path, "rb") as fh:
         assert fh.read() == bytes(r.mvt)
     assert df.count() == P.tile_point_counts_job(spark, sf_tiny).count()
+
+
+def test_batch_encoder_equals_single_encoder():
+    from lexatlas.functions import mvt
+
+    rows = [(0, 0, ["a", "b"], ["x", "é"], 0), (4096, 17, ["b"], ["y" * 200], 127),
+            (25, 4000, ["a", "b", "c"], ["", "日本", "x"], 2 ** 31)]
+    index = {"a": 0, "b": 1, "c": 200}
+    feats, vals = mvt.encode_points(*zip(*rows), index)
+    for (px, py, ks, vs, start), f, v in zip(rows, feats, vals):
+        tags = [x for j, k in enumerate(ks) for x in (index[k], start + j)]
+        assert f == mvt.point_feature(px, py, tags)
+        assert v == b"".join(mvt.string_value(t) for t in vs)
