@@ -178,10 +178,15 @@ def language_concept_counts(forms: DataFrame, parameters: DataFrame) -> DataFram
 def duplicate_forms_report(forms: DataFrame) -> DataFrame:
     """Form IDs occurring in more than one row of a dataset.
 
-    Two aggregations: whole rows first (nulls group together), then per ID.
+    A narrow count over (dataset_name, ID) finds the repeated IDs first; only
+    their rows are then grouped as whole rows (nulls group together) and
+    counted per ID.
     """
     cols = forms.columns
-    whole = forms.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (forms.groupBy("dataset_name", "ID").agg(F.count(F.lit(1)).alias("_c"))
+                .where(F.col("_c") > 1).select("dataset_name", "ID"))
+    rows = forms.join(repeated, ["dataset_name", "ID"], "left_semi")
+    whole = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_id = (whole.groupBy("dataset_name", "ID")
               .agg(F.sum("_n").cast("bigint").alias("occurrences"),
                    F.count(F.lit(1)).alias("distinct_rows")))
