@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference statements.
+"""SQL fragments (DuckDB dialect) shared by the SQL restatements of the jobs.
 
 The statements restate each job's rule directly over the stored tables, as an
 independent check of the Spark plans.
