@@ -148,3 +148,47 @@ def test_identical_sets_pair_in_a_ring(spark):
     assert all(len(v) == 10 for a, v in per_a.items() if a < 30)
     assert all(dist == 0.0 for a, v in per_a.items() if a < 30 for dist, _ in v)
     assert len(per_a[30]) == 10 and all(abs(dist - 1 / 3) < 1e-12 for dist, _ in per_a[30])
+
+
+def _brute_metric(sets, metric, k=3):
+    n = len(sets)
+    vocab = sorted({c for s in sets for c in s})
+    d = np.zeros((n, n))
+    for i, j in itertools.combinations(range(n), 2):
+        a, b = set(sets[i]), set(sets[j])
+        s, na, nb = len(a & b), len(a), len(b)
+        d[i, j] = d[j, i] = {"dice": 1 - 2 * s / (na + nb), "hamming": (na + nb - 2 * s) / len(vocab),
+                             "manhattan": na + nb - 2 * s, "euclidean": (na + nb - 2 * s) ** 0.5}[metric]
+    core = [sorted(d[i, j] for j in range(n) if j != i)[k - 1] for i in range(n)]
+    edges = sorted((max(core[i], core[j], d[i, j]), i, j) for i, j in itertools.combinations(range(n), 2))
+    parent = list(range(n))
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    tree = []
+    for w, i, j in edges:
+        ri, rj = find(i), find(j)
+        if ri != rj:
+            parent[ri] = rj
+            tree.append((i, j, round(w, 9)))
+    return sorted(tree)
+
+
+@pytest.mark.parametrize("metric", ["dice", "hamming", "manhattan", "euclidean"])
+def test_other_metrics_tree_equals_kruskal(spark, metric):
+    sets = _planted()[:20] + [["lonely"]]
+    lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
+    dist = cl.language_distances(lsets, block_size=6, metric=metric).checkpoint()
+    cores = cl.core_distances(lsets, dist, 3).checkpoint()
+    complete = metric not in cl.DISJOINT_AT_ONE
+    tree = cl.reachability_tree(lsets, dist, cores, complete=complete).collect()
+    assert sorted((r.a, r.b, round(r.w, 9)) for r in tree) == _brute_metric(sets, metric)
+
+
+def test_unknown_metric_is_rejected(spark):
+    lsets = cl.language_sets(_wordlist(spark, [["a"], ["b"]]))
+    with pytest.raises(ValueError):
+        cl.language_distances(lsets, metric="cosine")
