@@ -84,11 +84,10 @@ def _typed_tables(records: DataFrame) -> list[DataFrame]:
 def write_converted(parsed: DataFrame, out_root: str, data_type: str = SPOKEN) -> None:
     """Write every well-formed file as a table under
     ``data_type=/dataset_name=/table_name=`` (dynamic partition overwrite)."""
-    spark = parsed.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for frame in _typed_tables(records_of(parsed)):
         (frame.withColumn("data_type", F.lit(data_type))
-         .write.mode("overwrite").partitionBy("data_type", "dataset_name", "table_name")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("data_type", "dataset_name", "table_name")
          .parquet(out_root))
 
 
@@ -216,14 +215,13 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
     from lexatlas.operators.catalog import gloss_index, gloss_vocabulary
 
     spark = files.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     parsed = parsed_files(files).persist()
     report = validate_datasets(parsed)
     accepted = report.where("valid").select("dataset_name").persist()
     tables = star_tables(parsed, accepted)
     for table, df in tables.items():
-        (df.write.mode("overwrite").partitionBy("data_type", "dataset_name")
-         .parquet(f"{out_root}/{table}"))
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("data_type", "dataset_name").parquet(f"{out_root}/{table}"))
     if "parameters" in tables and accepted.limit(1).count() > 0:
         params = spark.read.parquet(f"{out_root}/parameters")
         gloss_index(params).write.mode("overwrite").parquet(f"{out_root}/gloss_index")
@@ -283,7 +281,6 @@ def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str)
     overwritten in one dynamic-overwrite job; the others are not touched.
     """
     spark = forms.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         spark.read.parquet(collection_root).limit(1).collect()
     except Exception:  # first run: store the held collection
@@ -296,7 +293,8 @@ def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str)
         aligned = new_forms.select(*[
             (F.col(f"`{c}`") if c in new_forms.columns else F.lit(None).cast("string")).alias(c)
             for c in cols], "data_type", "dataset_name")
-        aligned.write.mode("overwrite").partitionBy("data_type", "dataset_name").parquet(collection_root)
+        (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("data_type", "dataset_name").parquet(collection_root))
     merged = spark.read.parquet(collection_root)
     counts = merged.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("forms"))
     flagged = accepted.withColumn("_new", F.lit(True))
@@ -326,10 +324,9 @@ def select_new_datasets(records: DataFrame, held_names: DataFrame) -> DataFrame:
 
 def write_collection_tree(tables: dict[str, DataFrame], root: str) -> None:
     """Write tables as ``data_type=/dataset_name=/table=`` folders under one root."""
-    spark = next(iter(tables.values())).sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in tables.items():
         (df.withColumn("table", F.lit(name)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_type", "dataset_name", "table").parquet(root))
 
 

@@ -47,7 +47,8 @@ def _process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     (parsed.select("path", "dataset_name", "file_name", "modified_at", "file_id",
                    F.when(F.col("ok"), F.size("records").cast("bigint")).alias("rows"))
      .withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").partitionBy("batch_id").parquet(versions_root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(versions_root))
     parsed.unpersist()
 
 
@@ -68,7 +69,6 @@ def stream_ingest(spark: SparkSession, source: str, out_root: str,
                   max_files_per_trigger: int = 1) -> DataFrame:
     """Run the stream until the source is drained; return the latest version
     of every path with its row count (null when malformed)."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     schema = spark.read.parquet(source).schema
     folder, pattern = split_source(source)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
