@@ -241,10 +241,11 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
 def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_root: str) -> DataFrame:
     """Convert only paths not yet converted; count converted, skipped, failed.
 
-    A path is done when any log row says ``converted``.  After the tables are
-    written, this run's outcome per path is appended to ``log_root``; the log
-    read there is part of the done set, so an immediate rerun converts
-    nothing.  Log paths with no file count as failed.
+    A path is done when any log row says ``converted`` or its table already
+    exists under ``out_root`` (written by a run that stopped before logging).
+    After the tables are written, this run's outcome per path is appended to
+    ``log_root``; the log read there is part of the done set, so an immediate
+    rerun converts nothing.  Log paths with no file count as failed.
     """
     spark = files.sparkSession
     past = log.select("path", "status")
@@ -252,8 +253,16 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
         past = past.unionByName(spark.read.parquet(log_root).select("path", "status"))
     except Exception:  # no log written yet
         pass
-    done = past.where(F.col("status") == "converted").select("path").distinct()
+    done = past.where(F.col("status") == "converted").select("path")
     parsed = parsed_files(files)
+    try:
+        written = spark.read.parquet(out_root).select("dataset_name", "table_name").distinct()
+        # A table already written by a run stopped before its log append is done too.
+        done = done.unionByName(parsed.join(written, ["dataset_name", "table_name"], "left_semi")
+                                .select("path"))
+    except Exception:  # no tables written yet
+        pass
+    done = done.distinct()
     todo = parsed.join(done, "path", "left_anti").persist()
     write_converted(todo, out_root)
     outcome = (parsed.select("path").join(done.withColumn("_done", F.lit(True)), "path", "left")

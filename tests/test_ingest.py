@@ -263,3 +263,37 @@ def test_stream_ingest(spark, sf_small, latest, scratch):
                  len(f.parsed.records) if f.parsed.ok else None) for _, f in latest.iterrows()]
     assert_same_rows(P.stream_ingest_files_job(spark, sf_small, out_dir=out), expected)
     assert_same_rows(P.stream_ingest_files_job(spark, sf_small, out_dir=out), expected)
+
+
+def test_migration_after_a_stop_repeats_no_written_table(spark, sf_small, latest, scratch):
+    from lexatlas.sources.tables import read_table
+
+    out = os.path.join(scratch, "mig-stop")
+    files = read_table(spark, sf_small, "cldf_files")
+    log = read_table(spark, sf_small, "migration_log")
+    # A run that wrote its tables but stopped before appending to its log.
+    ig.write_converted(ig.parsed_files(files).join(log.where("status = 'converted'"), "path", "left_anti"),
+                       f"{out}/tables")
+    got = dict(tuple(r) for r in ig.migrate_incremental(files, log, f"{out}/tables", f"{out}/log").collect())
+    assert got["converted"] == 0
+
+
+def test_stream_applies_each_version_once_in_any_arrival_order(spark, sf_small, scratch):
+    from lexatlas.streaming.files import stream_ingest
+
+    files = pd.read_parquet(os.path.join(sf_small, "cldf_files.parquet"))
+    src = os.path.join(scratch, "arrivals")
+    os.makedirs(src)
+    newest_first = files.sort_values(["modified_at", "file_id"], ascending=False)
+    half = len(newest_first) // 2
+    newest_first.iloc[:half].to_parquet(os.path.join(src, "part-0.parquet"), index=False)
+    out = os.path.join(scratch, "arrivals-out")
+    first = {r.path: r.modified_at for r in stream_ingest(spark, src, out).collect()}
+    # Older versions and the remaining files arrive later.
+    newest_first.iloc[half:].to_parquet(os.path.join(src, "part-1.parquet"), index=False)
+    final = stream_ingest(spark, src, out).collect()
+    latest = files.sort_values(["modified_at", "file_id"]).groupby("path").tail(1)
+    assert sorted((r.path, r.modified_at) for r in final) == sorted(
+        (p, m.to_pydatetime().replace(tzinfo=None)) for p, m in zip(latest.path, latest.modified_at))
+    for path, when in first.items():
+        assert dict((r.path, r.modified_at) for r in final)[path] == when
