@@ -34,8 +34,15 @@ def spatial_concept_query_job(spark: SparkSession, root: str, glosses: list[str]
                                    lat=lat, lon=lon, radius_km=radius_km)
     from lexatlas.operators.export import write_csv
 
-    write_csv(out, csv_dir or fresh_dir(spark, "spatial_concept_query_csv"))
-    return out
+    stored = _materialise(out, fresh_dir(spark, "spatial_concept_query"))
+    write_csv(stored, csv_dir or fresh_dir(spark, "spatial_concept_query_csv"))
+    return stored
+
+
+def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Compute a result once into a table, so exports and callers reuse it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _BOX_LAT = f"{CENTRE_LAT} - {RADIUS_KM}/111.0 AND {CENTRE_LAT} + {RADIUS_KM}/111.0"
@@ -149,8 +156,9 @@ def map_points_job(spark: SparkSession, root: str, out_dir: str | None = None) -
     out = lx.map_points(c.forms, c.languages, c.parameters, GLOSSES)
     from lexatlas.operators.export import write_json
 
-    write_json(out, out_dir or fresh_dir(spark, "map_points_json"))
-    return out
+    stored = _materialise(out, fresh_dir(spark, "map_points"))
+    write_json(stored, out_dir or fresh_dir(spark, "map_points_json"))
+    return stored
 
 
 # Slim map points; NaN coordinates become null.
