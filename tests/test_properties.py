@@ -77,3 +77,38 @@ def test_results_ignore_partitioning(spark, sf_tiny, parts, seed):
     a = sorted(map(tuple, catalog.language_concept_counts(c.forms, c.parameters).collect()))
     b = sorted(map(tuple, catalog.language_concept_counts(shuffled, c.parameters).collect()))
     assert a == b
+
+
+def _tiles_brute(lat, lon, z):
+    import math
+
+    n = 2 ** z
+    out = set()
+    for x in range(n):
+        for y in range(n):
+            west, east = 360.0 * x / n - 180.0, 360.0 * (x + 1) / n - 180.0
+            north = math.degrees(math.atan(math.sinh(math.pi * (1 - 2.0 * y / n))))
+            south = math.degrees(math.atan(math.sinh(math.pi * (1 - 2.0 * (y + 1) / n))))
+            if west <= lon <= east and south <= lat <= north and abs(lat) <= 85.0511287798:
+                out.add((x, y))
+    return out
+
+
+EDGES = [0.0, 90.0, -90.0, 180.0, -180.0, 45.0, 22.5, 85.0511287798, -85.0511287798, 85.06]
+COORD = st.one_of(st.sampled_from(EDGES), st.floats(-180, 180, allow_nan=False, width=32))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(points=st.lists(st.tuples(COORD, COORD), min_size=1, max_size=25))
+def test_tile_membership_equals_bound_checks(spark, points):
+    from lexatlas.functions.tiles import containing_tiles
+
+    rows = [(i, max(-90.0, min(90.0, la)), lo) for i, (la, lo) in enumerate(points)]
+    df = spark.createDataFrame(rows, "i int, lat double, lon double")
+    z = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("z")
+    got = (df.select("i", "lat", "lon", z)
+           .select("i", "z", F.explode(containing_tiles(F.col("lat"), F.col("lon"), F.col("z"))).alias("t"))
+           .select("i", "z", "t.x", "t.y").collect())
+    have = {(r.i, r.z, r.x, r.y) for r in got}
+    want = {(i, zz, x, y) for i, la, lo in rows for zz in range(5) for x, y in _tiles_brute(la, lo, zz)}
+    assert have == want
