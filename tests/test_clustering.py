@@ -192,3 +192,15 @@ def test_unknown_metric_is_rejected(spark):
     lsets = cl.language_sets(_wordlist(spark, [["a"], ["b"]]))
     with pytest.raises(ValueError):
         cl.language_distances(lsets, metric="cosine")
+
+
+def test_oversized_buckets_are_refined(spark):
+    base = [f"C{i}" for i in range(40)]
+    # Forty distinct near-identical sets (each drops one concept) plus far ones.
+    sets = [[c for j, c in enumerate(base) if j != i] for i in range(40)]
+    sets += [[f"far{i}_{j}" for j in range(5)] for i in range(5)]
+    lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
+    small = {(r.a, r.b) for r in cl.approx_neighbors(lsets, 10, max_bucket=5).collect()}
+    full = {(r.a, r.b) for r in cl.approx_neighbors(lsets, 10).collect()}
+    assert all(a < 40 and b < 40 for a, b in small)
+    assert len(small) >= 0.9 * len(full)
