@@ -13,6 +13,7 @@ UDF, one file per row, and everything after it is ordinary Spark work.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 BOM = "﻿"
@@ -29,60 +30,41 @@ class CsvError(ValueError):
     pass
 
 
+# One field: a quoted field (doubled quotes inside) or a run without quotes,
+# commas or line breaks.
+FIELD = re.compile(r'"((?:[^"]|"")*)"|([^,"\n]*)')
+
+
 def _records(text: str):
-    """Yield lists of raw field strings; raises CsvError on bad quoting."""
+    """Yield (raw fields, last field quoted) per line; raises CsvError on bad
+    quoting.  Scans field by field with one regular expression."""
     n = len(text)
     i = 0
     fields: list[str] = []
-    field: list[str] = []
-    quoted_field = False
-    at_field_start = True
     while i < n:
-        ch = text[i]
-        if at_field_start and ch == '"':
-            quoted_field = True
-            at_field_start = False
-            i += 1
-            while True:
-                if i >= n:
-                    raise CsvError("unclosed quote")
-                c = text[i]
-                if c == '"':
-                    if i + 1 < n and text[i + 1] == '"':
-                        field.append('"')
-                        i += 2
-                        continue
-                    i += 1
-                    break
-                field.append(c)
-                i += 1
-            if i < n and text[i] not in ",\n":
-                raise CsvError("text after closing quote")
-            continue
+        m = FIELD.match(text, i)
+        quoted = m.group(1) is not None
+        fields.append(m.group(1).replace('""', '"') if quoted else m.group(2))
+        j = m.end()
+        if j >= n:
+            yield fields, quoted
+            return
+        ch = text[j]
         if ch == ",":
-            fields.append("".join(field))
-            field = []
-            quoted_field = False
-            at_field_start = True
-            i += 1
+            i = j + 1
+            if i >= n:
+                fields.append("")
+                yield fields, False
+                return
             continue
         if ch == "\n":
-            fields.append("".join(field))
-            yield fields, quoted_field
+            yield fields, quoted
             fields = []
-            field = []
-            quoted_field = False
-            at_field_start = True
-            i += 1
+            i = j + 1
             continue
-        if ch == '"':
-            raise CsvError("quote inside unquoted field")
-        field.append(ch)
-        at_field_start = False
-        i += 1
-    if fields or field or quoted_field:
-        fields.append("".join(field))
-        yield fields, quoted_field
+        if quoted:
+            raise CsvError("text after closing quote")
+        raise CsvError("unclosed quote or quote inside unquoted field")
 
 
 def parse_csv(text: str | None) -> ParsedCsv:
