@@ -59,15 +59,21 @@ def catalog_gloss_counts(forms: DataFrame, languages: DataFrame, parameters: Dat
 
 def catalog_combined(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
                      sites: DataFrame, glosses: list[str]) -> DataFrame:
-    """Gloss-filtered catalog plus a ``Combined`` row summing spoken counts."""
-    spoken = (catalog_gloss_counts(forms, languages, parameters, glosses)
-              .select(F.lit(SPOKEN).alias("data_type"), "dataset_name", "count"))
+    """Gloss-filtered catalog plus a ``Combined`` row summing spoken counts.
+
+    The total comes from a rollup over the per-dataset counts, so the
+    gloss-count pipeline runs once for both.
+    """
+    spoken = catalog_gloss_counts(forms, languages, parameters, glosses)
+    rolled = (spoken.rollup("dataset_name")
+              .agg(F.sum("count").alias("count"), F.grouping("dataset_name").alias("_total")))
+    with_total = (rolled.where(F.coalesce(F.col("count") > 0, F.lit(False)))
+                  .select(F.lit(SPOKEN).alias("data_type"),
+                          F.when(F.col("_total") == 1, F.lit("Combined"))
+                          .otherwise(F.col("dataset_name")).alias("dataset_name"),
+                          F.col("count").cast("bigint").alias("count")))
     others = catalog_counts(languages.where(F.col("data_type") != SPOKEN), sites)
-    combined = (spoken.agg(F.sum("count").alias("count"))
-                .where(F.col("count") > 0)
-                .select(F.lit(SPOKEN).alias("data_type"), F.lit("Combined").alias("dataset_name"),
-                        F.col("count").cast("bigint").alias("count")))
-    return combined.unionByName(spoken).unionByName(others)
+    return with_total.unionByName(others)
 
 
 def approx_catalog_counts(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
