@@ -46,12 +46,20 @@ def build_session(app_name: str = "lexatlas", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, created under /tmp only when unset."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local master, whose executors share the driver's disk, gets a
+    temporary folder of its own when the setting is absent; on a cluster a
+    missing setting is an error, since executors cannot see a folder local to
+    one machine.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
             current = tempfile.mkdtemp(prefix="lexatlas-ckpt-")
             spark.conf.set("spark.checkpoint.dir", current)
         sc.setCheckpointDir(current)
