@@ -153,7 +153,7 @@ def normalize_headers(header: F.Column) -> F.Column:
                     F.array().cast("array<string>").alias("names"))
 
     def step(acc, raw):
-        stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
+        stripped = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
         low = F.lower(stripped)
         target = None
         for t in reversed(TARGET_ORDER):

@@ -1,10 +1,11 @@
 """Jobs over stored model replies: concept lists, JSON objects, cleaning,
 classification, tool-call counts and each session's latest concept list.
 
-Concept lists and JSON objects are extracted JVM-side with regular
-expressions and Spark's strict JSON parsers.  Cleaning and classification
-need a balanced-brace scan and run in vectorised pandas UDFs, one reply per
-element.  Replies repeat (identical rows); they are deduplicated by reply_id
+Concept lists are extracted JVM-side with a regular expression and Spark's
+JSON parser in strict mode.  JSON objects, cleaning and classification run in
+vectorised pandas UDFs, one reply per element: they need a balanced-brace
+scan or a parse that must span the whole candidate (Spark's parsers accept
+trailing text after a value).  Replies repeat (identical rows); they are deduplicated by reply_id
 with a map-side aggregation before any Python runs.
 """
 
@@ -15,14 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexatlas.functions.replies import classify_reply, clean_reply
+from lexatlas.functions.replies import classify_reply, clean_reply, json_object_text
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedFieldNames": "false", "allowNumericLeadingZeros": "false",
                "allowBackslashEscapingAnyCharacter": "false"}
 FIRST_ARRAY = r"(?s)^[^\[]*(\[[^\]]*\])"
-FENCED_OBJECT = r"(?s)```(?:json)?\s*(\{.*?\})\s*```"
-BRACE_FREE_OBJECT = r"(\{[^{}]*\})"
 
 CLASS_TYPE = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("tool_name", T.StringType()),
@@ -46,18 +45,15 @@ def extract_concept_lists(replies: DataFrame) -> DataFrame:
             .select("reply_id", (F.col("_i") + 1).cast("int").alias("position"), "concept"))
 
 
-def _parses(s: Column) -> Column:
-    return F.coalesce(F.try_parse_json(s).isNotNull(), F.lit(False))
+@F.pandas_udf(T.StringType())
+def object_text(texts: pd.Series) -> pd.Series:
+    return pd.Series([json_object_text(None if t is None else str(t)) for t in texts], dtype=object)
 
 
 def extract_json_objects(replies: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    fenced = F.regexp_extract(text, FENCED_OBJECT, 1)
-    plain = F.regexp_extract(text, BRACE_FREE_OBJECT, 1)
-    chosen = (F.when((fenced != "") & _parses(fenced), fenced)
-              .when((plain != "") & _parses(plain), plain)
-              .otherwise(F.lit("{}")))
-    return distinct_replies(replies).select("reply_id", chosen.alias("json_text"))
+    """The JSON object each reply carries (strict parsing: a parsed value
+    must span the whole candidate text)."""
+    return distinct_replies(replies).select("reply_id", object_text(F.col("text")).alias("json_text"))
 
 
 @F.pandas_udf(T.StringType())

@@ -126,7 +126,8 @@ def test_normalize_headers_small_cases(spark):
     cases = [["ID", "Name", "Glottocode", "Latitude", "Longitude", "form_value", "parameter_name"],
              ["langid", "gloss", "word_form", "y", "x"],
              ["Glottocode", "Concept", "Form", "Translation", "Latitude", "Longitude"],
-             ["Language_ID", "Concept", "Form", "lat", "lon"], [" Form ", "form"]]
+             ["Language_ID", "Concept", "Form", "lat", "lon"], [" Form ", "form"],
+             ["\u00a0Concept\t", "Value"]]
     df = spark.createDataFrame([(c,) for c in cases], "header array<string>")
     got = [r[0] for r in df.select(ig.normalize_headers(df.header)).collect()]
     assert got == [_normalize(c) for c in cases]

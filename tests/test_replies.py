@@ -160,3 +160,14 @@ def test_stream_classify_matches_batch_and_reruns(spark, sf_small, stored, scrat
     expected = [(rid, *classify_reply(t)) for rid, t in zip(stored.reply_id, stored.text)]
     assert_same_rows(P.stream_classify_replies_job(spark, sf_small, out_dir=out), expected)
     assert_same_rows(P.stream_classify_replies_job(spark, sf_small, out_dir=out), expected)
+
+
+def test_json_objects_need_a_whole_parse(spark):
+    from lexatlas.operators.replies import extract_json_objects
+
+    # Made-up replies for the test.
+    df = spark.createDataFrame(
+        [(1, '```json\n{"a": 1} junk }\n```'), (2, 'x {"a": {"b": 1}} y'), (3, "{'a': 1}"),
+         (4, None), (5, '```{"tool": "t"}``` and {"c": 2}')], "reply_id bigint, text string")
+    got = dict(tuple(r) for r in extract_json_objects(df).collect())
+    assert got == {1: '{"a": 1}', 2: '{"b": 1}', 3: "{}", 4: "{}", 5: '{"tool": "t"}'}
