@@ -204,3 +204,14 @@ def test_oversized_buckets_are_refined(spark):
     full = {(r.a, r.b) for r in cl.approx_neighbors(lsets, 10).collect()}
     assert all(a < 40 and b < 40 for a, b in small)
     assert len(small) >= 0.9 * len(full)
+
+
+def test_tree_on_stored_languages_equals_kruskal(spark, sf_small):
+    lsets = P._sets(spark, sf_small)
+    sets = [r.concepts for r in lsets.orderBy("id").collect()]
+    dist = cl.language_distances(lsets).checkpoint()
+    cores = cl.core_distances(lsets, dist, 3).checkpoint()
+    tree = cl.reachability_tree(lsets, dist, cores).collect()
+    _, _, expected = _brute(sets)
+    assert sorted((r.a, r.b, round(r.w, 12)) for r in tree) == sorted(
+        (i, j, round(w, 12)) for i, j, w in expected)
