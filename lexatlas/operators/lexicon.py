@@ -214,15 +214,29 @@ def count_matches(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("total"))
 
 
+# Pages ending past this position are cut from a distributed global ranking
+# instead of a per-partition top-k merged in one task.
+TOP_K_PAGE_LIMIT = 100_000
+
+
 def page(rows: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
     """Rows offset+1 .. offset+limit under a total order of every column.
 
-    Ascending, nulls first; strings compare by code point.  The planner turns
-    this into a per-partition top-(offset+limit) followed by one small merge.
+    Ascending, nulls first; strings compare by code point.  Early pages are a
+    per-partition top-(offset+limit) and one small merge; deep pages rank
+    all rows with range partitioning and per-partition offsets, so no task
+    holds more than its own partition.
     """
     limit = max(0, min(int(limit), 5000))
     offset = max(0, int(offset))
-    ordered = rows.orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns])
+    cols = rows.columns
+    if offset + limit > TOP_K_PAGE_LIMIT:
+        from lexatlas.operators.ranking import with_global_rank
+
+        ranked = with_global_rank(rows, cols, "_pos")
+        return (ranked.where(F.col("_pos").between(offset + 1, offset + limit))
+                .orderBy("_pos").drop("_pos"))
+    ordered = rows.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(limit)

@@ -156,3 +156,12 @@ def test_filter_layer_box_only_with_all_bounds(spark, sf_small):
     boxed = lx.filter_layer(sites, "true", -10, 10, -20, 20).collect()
     assert boxed and all(-10 <= r.Latitude <= 10 and -20 <= r.Longitude <= 20 for r in boxed)
     assert lx.filter_layer(sites, "NULL").count() == 0
+
+
+def test_deep_pages_use_the_ranked_path(spark, sf_small, monkeypatch):
+    from lexatlas.operators import lexicon as mod
+
+    shallow = P.browse_page_job(spark, sf_small, limit=40, offset=30).collect()
+    monkeypatch.setattr(mod, "TOP_K_PAGE_LIMIT", 10)
+    deep = P.browse_page_job(spark, sf_small, limit=40, offset=30).collect()
+    assert deep == shallow and len(deep) == 40
