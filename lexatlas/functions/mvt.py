@@ -3,9 +3,9 @@
 Protocol-buffer wire format written by hand: a tile is a list of layers; a
 layer holds its name, extent, version, a key table, features and a value
 table; a point feature holds tag pairs (key index, value index), its type
-and one MoveTo command.  Layers are built from chunks so that no task needs
-a whole tile's points: each chunk's features index values from a known
-offset, and chunks concatenate byte for byte.
+and one MoveTo command.  Each point's feature indexes its values from a
+known offset, so the points of a tile can be encoded anywhere and their
+bytes concatenated in offset order.
 """
 
 from __future__ import annotations
@@ -66,25 +66,6 @@ def string_value(s: str) -> bytes:
     return length_delimited(LAYER_VALUES, length_delimited(VALUE_STRING, s.encode("utf-8")))
 
 
-def encode_chunk(points, key_index: dict[str, int], value_offset: int) -> tuple[bytes, bytes, int]:
-    """Features and values of one chunk.
-
-    ``points`` yields (px, py, properties) with properties a list of
-    (key, value) pairs of non-null text.  Returns (features, values, count of
-    values); the i-th value of the chunk has index value_offset + i.
-    """
-    feats, vals = [], []
-    n = value_offset
-    for px, py, props in points:
-        tags = []
-        for k, v in props:
-            tags.extend((key_index[k], n))
-            vals.append(string_value(v))
-            n += 1
-        feats.append(point_feature(px, py, tags))
-    return b"".join(feats), b"".join(vals), n - value_offset
-
-
 def wrap_layer(layer: bytes) -> bytes:
     """The tile message holding one layer."""
     return length_delimited(TILE_LAYERS, layer)

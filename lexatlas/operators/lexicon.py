@@ -242,10 +242,6 @@ def page(rows: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
     return ordered.limit(limit)
 
 
-def lexical_key_order(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
-
-
 def search_languages(languages: DataFrame, search: str | None) -> DataFrame:
     """Mappable languages of every language dataset whose Name matches."""
     from lexatlas.sources.tables import LANGUAGE_TYPES
