@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LAT = 85.0511287798
@@ -30,25 +30,31 @@ def mercator(lat_deg: Column) -> Column:
     return F.ln(F.tan(F.lit(math.pi / 4) + F.radians(lat_deg) / 2))
 
 
-def containing_tiles(lat: Column, lon: Column, z: Column) -> Column:
-    """Array of struct(x, y) of the tiles at zoom ``z`` that contain the point.
+def with_containing_tiles(df: DataFrame, lat: str, lon: str, z: str) -> DataFrame:
+    """Add x and y: one row per tile at zoom ``z`` that contains the point.
 
-    The fractional tile index is computed once and its two neighbours are
-    tested with the exact inclusive bounds, so rounding never loses an edge.
+    The fractional tile index is computed once; the 3 x 3 neighbouring
+    candidates are exploded and kept when the exact inclusive bounds hold,
+    so rounding never loses an edge and a corner point gets all four tiles.
+    Plain expressions keep this inside whole-stage code generation.
     """
-    n = F.pow(F.lit(2.0), z)
-    tx = F.floor((lon + 180.0) / 360.0 * n)
-    lat_r = F.radians(lat)
-    ty = F.floor((F.lit(1.0) - F.ln(F.tan(lat_r) + F.lit(1.0) / F.cos(lat_r)) / F.lit(math.pi))
-                 / 2.0 * n)
-    xs = F.filter(F.array(tx - 1, tx, tx + 1),
-                  lambda x: (x >= 0) & (x < n) & (west(x, n) <= lon) & (lon <= west(x + 1, n)))
-    ys = F.filter(F.array(ty - 1, ty, ty + 1),
-                  lambda y: (y >= 0) & (y < n) & (north(y + 1, n) <= lat) & (lat <= north(y, n)))
-    pairs = F.flatten(F.transform(xs, lambda x: F.transform(
-        ys, lambda y: F.struct(x.cast("int").alias("x"), y.cast("int").alias("y")))))
-    inside = (~F.isnan(lat)) & (~F.isnan(lon)) & (F.abs(lat) <= MAX_LAT)
-    return F.when(inside, pairs).otherwise(F.array().cast("array<struct<x:int,y:int>>"))
+    la, lo, zz = F.col(lat), F.col(lon), F.col(z)
+    n = F.pow(F.lit(2.0), zz)
+    lat_r = F.radians(la)
+    inside = (~F.isnan(la)) & (~F.isnan(lo)) & (F.abs(la) <= MAX_LAT)
+    tx = F.floor((lo + 180.0) / 360.0 * n)
+    ty = F.floor((F.lit(1.0) - F.ln(F.tan(lat_r) + F.lit(1.0) / F.cos(lat_r)) / F.lit(math.pi)) / 2.0 * n)
+    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    cand = (df.where(inside)
+            .withColumn("_tx", tx).withColumn("_ty", ty)
+            .withColumn("_dx", F.explode(offsets)).withColumn("_dy", F.explode(offsets))
+            .withColumn("x", (F.col("_tx") + F.col("_dx")).cast("int"))
+            .withColumn("y", (F.col("_ty") + F.col("_dy")).cast("int")))
+    x, y = F.col("x"), F.col("y")
+    keep = ((x >= 0) & (x < n) & (y >= 0) & (y < n)
+            & (west(x, n) <= lo) & (lo <= west(x + 1, n))
+            & (north(y + 1, n) <= la) & (la <= north(y, n)))
+    return cand.where(keep).drop("_tx", "_ty", "_dx", "_dy")
 
 
 def pixel_x(lon: Column, x: Column, z: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lexatlas.functions import mvt
 from lexatlas.functions.coords import parse_coordinate
 from lexatlas.functions.text import matches, matches_any
-from lexatlas.functions.tiles import containing_tiles, pixel_x, pixel_y
+from lexatlas.functions.tiles import pixel_x, pixel_y, with_containing_tiles
 
 TILE = ["data_type", "dataset_name", "z", "x", "y"]
 LANGUAGE_PROPS = ["data_type", "dataset_name", "ID", "Name", "Glottocode", "ISO639P3", "Family",
@@ -61,10 +61,8 @@ def map_points(languages: DataFrame, sites: DataFrame, search: str | None = None
 
 def tile_points(points: DataFrame, zmin: int = 0, zmax: int = 8) -> DataFrame:
     """One row per point and containing tile, for each zoom in zmin..zmax."""
-    z = F.explode(F.sequence(F.lit(zmin), F.lit(zmax))).alias("z")
-    with_z = points.select("*", z)
-    t = F.explode(containing_tiles(F.col("lat"), F.col("lon"), F.col("z"))).alias("t")
-    return with_z.select("*", t).select(*[c for c in with_z.columns], "t.x", "t.y")
+    with_z = points.withColumn("z", F.explode(F.sequence(F.lit(zmin), F.lit(zmax))))
+    return with_containing_tiles(with_z, "lat", "lon", "z")
 
 
 def tile_pixels(points: DataFrame, zmin: int = 0, zmax: int = 8) -> DataFrame:
@@ -91,14 +89,33 @@ def _encode_points(px: pd.Series, py: pd.Series, keys: pd.Series, values: pd.Ser
     return pd.DataFrame({"features": feats, "vals": vals})
 
 
-@F.pandas_udf(T.BinaryType())
-def _layer_header(names: pd.Series) -> pd.Series:
-    return pd.Series([mvt.layer_header(n, PROPERTY_KEYS) for n in names])
+def _varint_bytes(n: F.Column) -> F.Column:
+    """Protocol-buffer varint of a non-negative integer column, as binary."""
+    n = n.cast("long")
+    parts = []
+    for i in range(10):
+        rest = F.shiftrightunsigned(n, 7 * i)
+        more = F.shiftrightunsigned(n, 7 * (i + 1)) != 0
+        byte = F.when(more, rest.bitwiseAND(F.lit(127)).bitwiseOR(F.lit(128))) \
+            .otherwise(rest.bitwiseAND(F.lit(127)))
+        parts.append(F.when(F.lit(i == 0) | (rest != 0), F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.unhex(F.concat(*parts))
 
 
-@F.pandas_udf(T.BinaryType())
-def _layer_prefix(lengths: pd.Series) -> pd.Series:
-    return pd.Series([mvt.key(mvt.TILE_LAYERS, mvt.WIRE_BYTES) + mvt.varint(int(n)) for n in lengths])
+def _delimited(field: int, payload: F.Column) -> F.Column:
+    """A length-delimited protocol-buffer field holding ``payload`` (binary)."""
+    tag = F.unhex(F.lit(format((field << 3) | mvt.WIRE_BYTES, "02X")))
+    return F.concat(tag, _varint_bytes(F.octet_length(payload)), payload)
+
+
+def _layer_header(name: F.Column) -> F.Column:
+    """Version, name, extent and key table of a layer named ``name``."""
+    version = mvt.key(mvt.LAYER_VERSION, mvt.WIRE_VARINT) + mvt.varint(2)
+    extent = mvt.key(mvt.LAYER_EXTENT, mvt.WIRE_VARINT) + mvt.varint(4096)
+    keys = b"".join(mvt.length_delimited(mvt.LAYER_KEYS, k.encode("utf-8")) for k in PROPERTY_KEYS)
+    return F.concat(F.unhex(F.lit(version.hex())),
+                    _delimited(mvt.LAYER_NAME, F.encode(name, "UTF-8")),
+                    F.unhex(F.lit((extent + keys).hex())))
 
 
 def _concat_binary(arr: F.Column) -> F.Column:
@@ -144,7 +161,7 @@ def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int =
                      _concat_binary(F.transform("_parts", lambda p: p["features"])),
                      _concat_binary(F.transform("_parts", lambda p: p["vals"])))
     return (tiles.withColumn("_layer", layer)
-            .withColumn("mvt", F.concat(_layer_prefix(F.length("_layer")), F.col("_layer")))
+            .withColumn("mvt", _delimited(mvt.TILE_LAYERS, F.col("_layer")))
             .select(*TILE, F.col("n_features").cast("bigint").alias("n_features"), "mvt"))
 
 

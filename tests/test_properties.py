@@ -101,14 +101,12 @@ COORD = st.one_of(st.sampled_from(EDGES), st.floats(-180, 180, allow_nan=False,
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(points=st.lists(st.tuples(COORD, COORD), min_size=1, max_size=25))
 def test_tile_membership_equals_bound_checks(spark, points):
-    from lexatlas.functions.tiles import containing_tiles
+    from lexatlas.functions.tiles import with_containing_tiles
 
     rows = [(i, max(-90.0, min(90.0, la)), lo) for i, (la, lo) in enumerate(points)]
     df = spark.createDataFrame(rows, "i int, lat double, lon double")
-    z = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("z")
-    got = (df.select("i", "lat", "lon", z)
-           .select("i", "z", F.explode(containing_tiles(F.col("lat"), F.col("lon"), F.col("z"))).alias("t"))
-           .select("i", "z", "t.x", "t.y").collect())
+    with_z = df.withColumn("z", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    got = with_containing_tiles(with_z, "lat", "lon", "z").select("i", "z", "x", "y").collect()
     have = {(r.i, r.z, r.x, r.y) for r in got}
     want = {(i, zz, x, y) for i, la, lo in rows for zz in range(5) for x, y in _tiles_brute(la, lo, zz)}
     assert have == want
