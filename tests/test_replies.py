@@ -171,3 +171,22 @@ def test_json_objects_need_a_whole_parse(spark):
          (4, None), (5, '```{"tool": "t"}``` and {"c": 2}')], "reply_id bigint, text string")
     got = dict(tuple(r) for r in extract_json_objects(df).collect())
     assert got == {1: '{"a": 1}', 2: '{"b": 1}', 3: "{}", 4: "{}", 5: '{"tool": "t"}'}
+
+
+def test_stream_restart_emits_each_reply_once(spark, sf_small, stored, scratch):
+    from lexatlas.streaming.replies import stream_classify
+
+    rows = pd.read_parquet(os.path.join(sf_small, "chat_replies.parquet"))
+    src = os.path.join(scratch, "arrivals")
+    os.makedirs(src)
+    half = len(rows) // 2
+    rows.iloc[:half].to_parquet(os.path.join(src, "part-0.parquet"), index=False)
+    out = os.path.join(scratch, "classified")
+    first = stream_classify(spark, src, out).count()
+    # After a stop: the rest arrives, with some early rows again and late ones.
+    again = pd.concat([rows.iloc[half:], rows.iloc[: half // 3]])
+    again.to_parquet(os.path.join(src, "part-1.parquet"), index=False)
+    final = stream_classify(spark, src, out)
+    expected = [(rid, *classify_reply(t)) for rid, t in zip(stored.reply_id, stored.text)]
+    assert first > 0
+    assert_same_rows(final, expected)
