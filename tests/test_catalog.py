@@ -55,3 +55,18 @@ def test_vocabulary_ranks_by_code_point(spark, sf_small):
     glosses = [r.Concepticon_Gloss for r in rows]
     assert glosses == sorted(glosses)
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_pruning_to_listing_datasets_changes_no_count(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from lexatlas.operators import catalog as cat
+    from lexatlas.sources.tables import Corpus
+
+    c = Corpus.load(spark, sf_small)
+    listing = cat.datasets_with_glosses(c.parameters, P.GLOSSES)
+    pruned = [t.join(listing, "dataset_name", "left_semi") for t in (c.forms, c.languages, c.parameters)]
+    full = sorted(map(tuple, cat.catalog_gloss_counts(c.forms, c.languages, c.parameters, P.GLOSSES).collect()))
+    cut = sorted(map(tuple, cat.catalog_gloss_counts(*pruned, P.GLOSSES).collect()))
+    assert full == cut and full
+    assert listing.where(F.col("dataset_name").isNull()).count() == 0

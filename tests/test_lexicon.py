@@ -165,3 +165,9 @@ def test_deep_pages_use_the_ranked_path(spark, sf_small, monkeypatch):
     monkeypatch.setattr(mod, "TOP_K_PAGE_LIMIT", 10)
     deep = P.browse_page_job(spark, sf_small, limit=40, offset=30).collect()
     assert deep == shallow and len(deep) == 40
+
+
+def test_combined_search_matches_dataset_names(spark, sf_small):
+    rows = P.browse_page_job(spark, sf_small, limit=5000, search="HUBVOCAB").collect()
+    assert rows and {r.dataset_name for r in rows} == {"hubvocab_lexicon"}
+    assert all("hubvocab" not in (r.Name or "").lower() for r in rows)
