@@ -18,16 +18,21 @@ REQUIRED = {"forms.csv": ["Language_ID", "Parameter_ID"], "languages.csv": ["ID"
             "parameters.csv": ["ID", "Concepticon_Gloss"]}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def latest(sf_small):
-    files = pd.read_parquet(os.path.join(sf_small, "cldf_files.parquet"))
+def latest(root):
+    files = pd.read_parquet(os.path.join(root, "cldf_files.parquet"))
     files = files.sort_values(["path", "modified_at", "file_id"])
     out = files.groupby("path").tail(1).copy()
     out["parsed"] = out["content"].map(parse_csv)
     return out
 
 
-def test_scan_csv(spark, sf_small, latest):
+def test_scan_csv(spark, root, latest):
     expected = []
     for _, f in latest.iterrows():
         p = f.parsed
@@ -36,7 +41,7 @@ def test_scan_csv(spark, sf_small, latest):
         names = unique_names(p.header)
         for i, rec in enumerate(p.records, start=1):
             expected.extend((f.path, i, n, v) for n, v in zip(names, rec))
-    assert_same_rows(P.scan_csv_job(spark, sf_small), expected)
+    assert_same_rows(P.scan_csv_job(spark, root), expected)
 
 
 def _problems(group):
@@ -53,17 +58,17 @@ def _problems(group):
     return sorted(probs)
 
 
-def test_validate_datasets(spark, sf_small, latest):
+def test_validate_datasets(spark, root, latest):
     expected = []
     for ds, g in latest.groupby("dataset_name"):
         probs = _problems(g)
         expected.append((ds, not probs, probs))
-    assert_same_rows(P.validate_datasets_job(spark, sf_small), expected)
+    assert_same_rows(P.validate_datasets_job(spark, root), expected)
 
 
-def test_convert_to_parquet_and_tables(spark, sf_small, latest, scratch):
+def test_convert_to_parquet_and_tables(spark, root, latest, scratch):
     out = os.path.join(scratch, "conv")
-    report = P.convert_to_parquet_job(spark, sf_small, out_dir=out)
+    report = P.convert_to_parquet_job(spark, root, out_dir=out)
     expected = [(f.path, f.dataset_name, f.file_name[:-4] if f.file_name.endswith(".csv") else f.file_name,
                  "converted" if f.parsed.ok else "failed",
                  len(f.parsed.records) if f.parsed.ok else None) for _, f in latest.iterrows()]
@@ -74,15 +79,15 @@ def test_convert_to_parquet_and_tables(spark, sf_small, latest, scratch):
         f"table_name={good.file_name[:-4]}"))
     assert table.columns == unique_names(good.parsed.header)
     assert_same_rows(table, good.parsed.records)
-    before = sorted(os.listdir(sf_small))
-    P.convert_to_parquet_job(spark, sf_small, out_dir=out)
-    assert sorted(os.listdir(sf_small)) == before
+    before = sorted(os.listdir(root))
+    P.convert_to_parquet_job(spark, root, out_dir=out)
+    assert sorted(os.listdir(root)) == before
 
 
 NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 
-def test_column_catalog(spark, sf_small, latest):
+def test_column_catalog(spark, root, latest):
     expected = []
     for _, f in latest.iterrows():
         p = f.parsed
@@ -92,14 +97,14 @@ def test_column_catalog(spark, sf_small, latest):
             vals = [r[i] for r in p.records if r[i] is not None]
             kind = "numerical" if all(NUM.match(v) for v in vals) else "categorical"
             expected.append((f.dataset_name, f.file_name[:-4], i + 1, name, kind))
-    assert_same_rows(P.column_catalog_job(spark, sf_small), expected)
+    assert_same_rows(P.column_catalog_job(spark, root), expected)
 
 
-def test_preview_table(spark, sf_small, latest):
+def test_preview_table(spark, root, latest):
     expected = [(f.path, f.parsed.header, len(f.parsed.records), f.parsed.records[:5],
                  "empty" if not f.parsed.records else None)
                 for _, f in latest.iterrows() if f.parsed.ok]
-    assert_same_rows(P.preview_table_job(spark, sf_small), expected)
+    assert_same_rows(P.preview_table_job(spark, root), expected)
 
 
 def _normalize(header):
@@ -135,7 +140,7 @@ def test_normalize_headers_small_cases(spark):
     assert got[1] == ["LangID", "Concept", "Form", "Latitude", "Longitude"]
 
 
-def test_normalize_wordlist(spark, sf_small, latest):
+def test_normalize_wordlist(spark, root, latest):
     expected = []
     for _, f in latest.iterrows():
         p = f.parsed
@@ -146,10 +151,10 @@ def test_normalize_wordlist(spark, sf_small, latest):
             "Glottocode" in names or "LangID" in names)
         for i, (raw, new) in enumerate(zip(p.header, names)):
             expected.append((f.path, i + 1, raw, new, names.index(new) == i, ok))
-    assert_same_rows(P.normalize_wordlist_job(spark, sf_small), expected)
+    assert_same_rows(P.normalize_wordlist_job(spark, root), expected)
 
 
-def test_ingest_report_and_rerun(spark, sf_small, latest, scratch):
+def test_ingest_report_and_rerun(spark, root, latest, scratch):
     out = os.path.join(scratch, "ing")
     expected = []
     for ds, g in latest.groupby("dataset_name"):
@@ -157,33 +162,33 @@ def test_ingest_report_and_rerun(spark, sf_small, latest, scratch):
         n = {fn: len(p.records) for fn, p in zip(g.file_name, g.parsed) if p.ok}
         expected.append((ds, ok, n.get("languages.csv", 0) if ok else 0,
                          n.get("parameters.csv", 0) if ok else 0, n.get("forms.csv", 0) if ok else 0))
-    assert_same_rows(P.ingest_cldf_datasets_job(spark, sf_small, out_dir=out), expected)
+    assert_same_rows(P.ingest_cldf_datasets_job(spark, root, out_dir=out), expected)
     forms = spark.read.parquet(os.path.join(out, "forms")).count()
-    P.ingest_cldf_datasets_job(spark, sf_small, out_dir=out)
+    P.ingest_cldf_datasets_job(spark, root, out_dir=out)
     assert spark.read.parquet(os.path.join(out, "forms")).count() == forms
     assert forms == sum(e[4] for e in expected)
     if any(e[1] for e in expected):
         assert spark.read.parquet(os.path.join(out, "gloss_vocabulary")).count() > 0
 
 
-def test_migrate_incremental_and_rerun(spark, sf_small, latest, scratch):
+def test_migrate_incremental_and_rerun(spark, root, latest, scratch):
     out = os.path.join(scratch, "mig")
-    log = pd.read_parquet(os.path.join(sf_small, "migration_log.parquet"))
+    log = pd.read_parquet(os.path.join(root, "migration_log.parquet"))
     done = set(log[log.status == "converted"].path)
     counts = {"converted": 0, "skipped": 0, "failed": 0}
     for _, f in latest.iterrows():
         counts["skipped" if f.path in done else ("converted" if f.parsed.ok else "failed")] += 1
     counts["failed"] += len(set(log.path) - set(latest.path))
-    got = P.migrate_incremental_job(spark, sf_small, out_dir=out)
+    got = P.migrate_incremental_job(spark, root, out_dir=out)
     assert_same_rows(got, list(counts.items()))
-    again = dict(tuple(r) for r in P.migrate_incremental_job(spark, sf_small, out_dir=out).collect())
+    again = dict(tuple(r) for r in P.migrate_incremental_job(spark, root, out_dir=out).collect())
     assert again["converted"] == 0
     assert again["skipped"] == counts["skipped"] + counts["converted"]
 
 
-def test_upsert_collection(spark, sf_small, latest, scratch):
+def test_upsert_collection(spark, root, latest, scratch):
     out = os.path.join(scratch, "up")
-    forms = pd.read_parquet(os.path.join(sf_small, "wl_forms.parquet"))
+    forms = pd.read_parquet(os.path.join(root, "wl_forms.parquet"))
     held = forms.groupby("dataset_name").size().to_dict()
     merged = {k: ("held", v) for k, v in held.items()}
     for ds, g in latest.groupby("dataset_name"):
@@ -191,8 +196,8 @@ def test_upsert_collection(spark, sf_small, latest, scratch):
             p = dict(zip(g.file_name, g.parsed))["forms.csv"]
             merged[ds] = ("new", len(p.records))
     expected = [(k, s, n) for k, (s, n) in merged.items()]
-    assert_same_rows(P.upsert_collection_job(spark, sf_small, out_dir=out), expected)
-    assert_same_rows(P.upsert_collection_job(spark, sf_small, out_dir=out), expected)
+    assert_same_rows(P.upsert_collection_job(spark, root, out_dir=out), expected)
+    assert_same_rows(P.upsert_collection_job(spark, root, out_dir=out), expected)
 
 
 def test_select_new_datasets(spark, sf_small, duck_small):
@@ -258,20 +263,20 @@ def test_export_arrow(spark, sf_small):
     assert a.equals(b)
 
 
-def test_stream_ingest(spark, sf_small, latest, scratch):
+def test_stream_ingest(spark, root, latest, scratch):
     out = os.path.join(scratch, "stream")
     expected = [(f.path, f.dataset_name, f.file_name, f.modified_at.to_pydatetime(),
                  len(f.parsed.records) if f.parsed.ok else None) for _, f in latest.iterrows()]
-    assert_same_rows(P.stream_ingest_files_job(spark, sf_small, out_dir=out), expected)
-    assert_same_rows(P.stream_ingest_files_job(spark, sf_small, out_dir=out), expected)
+    assert_same_rows(P.stream_ingest_files_job(spark, root, out_dir=out), expected)
+    assert_same_rows(P.stream_ingest_files_job(spark, root, out_dir=out), expected)
 
 
-def test_migration_after_a_stop_repeats_no_written_table(spark, sf_small, latest, scratch):
+def test_migration_after_a_stop_repeats_no_written_table(spark, root, latest, scratch):
     from lexatlas.sources.tables import read_table
 
     out = os.path.join(scratch, "mig-stop")
-    files = read_table(spark, sf_small, "cldf_files")
-    log = read_table(spark, sf_small, "migration_log")
+    files = read_table(spark, root, "cldf_files")
+    log = read_table(spark, root, "migration_log")
     # A run that wrote its tables but stopped before appending to its log.
     ig.write_converted(ig.parsed_files(files).join(log.where("status = 'converted'"), "path", "left_anti"),
                        f"{out}/tables")

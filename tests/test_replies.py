@@ -56,9 +56,14 @@ def test_classify_reply_cases(text, expected):
     assert classify_reply(text) == expected
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def stored(sf_small):
-    df = pd.read_parquet(os.path.join(sf_small, "chat_replies.parquet"))
+def stored(root):
+    df = pd.read_parquet(os.path.join(root, "chat_replies.parquet"))
     return df.drop_duplicates("reply_id")
 
 
@@ -78,14 +83,14 @@ def _first_array(text):
             for x in v]
 
 
-def test_extract_concept_lists(spark, sf_small, stored):
+def test_extract_concept_lists(spark, root, stored):
     expected = []
     for rid, text in zip(stored.reply_id, stored.text):
         arr = _first_array(text)
         if arr is not None:
             expected.extend((rid, i + 1, c) for i, c in enumerate(arr))
     assert expected
-    assert_same_rows(P.extract_concept_lists_job(spark, sf_small), expected)
+    assert_same_rows(P.extract_concept_lists_job(spark, root), expected)
 
 
 def test_concept_list_small_cases(spark):
@@ -118,19 +123,19 @@ def _json_object(text):
     return "{}"
 
 
-def test_extract_json_objects(spark, sf_small, stored):
+def test_extract_json_objects(spark, root, stored):
     expected = [(rid, _json_object(t)) for rid, t in zip(stored.reply_id, stored.text)]
-    assert_same_rows(P.extract_json_objects_job(spark, sf_small), expected)
+    assert_same_rows(P.extract_json_objects_job(spark, root), expected)
 
 
-def test_clean_and_classify_replies(spark, sf_small, stored):
-    assert_same_rows(P.clean_replies_job(spark, sf_small),
+def test_clean_and_classify_replies(spark, root, stored):
+    assert_same_rows(P.clean_replies_job(spark, root),
                      [(rid, clean_reply(t)) for rid, t in zip(stored.reply_id, stored.text)])
-    assert_same_rows(P.classify_replies_job(spark, sf_small),
+    assert_same_rows(P.classify_replies_job(spark, root),
                      [(rid, *classify_reply(t)) for rid, t in zip(stored.reply_id, stored.text)])
 
 
-def test_tool_call_counts(spark, sf_small, stored):
+def test_tool_call_counts(spark, root, stored):
     from collections import Counter
 
     c = Counter()
@@ -139,10 +144,10 @@ def test_tool_call_counts(spark, sf_small, stored):
         if kind == "tool_call":
             c[(r.created_at.tz_convert("UTC").date(), tool)] += 1
     assert c
-    assert_same_rows(P.tool_call_counts_job(spark, sf_small), [(d, t, n) for (d, t), n in c.items()])
+    assert_same_rows(P.tool_call_counts_job(spark, root), [(d, t, n) for (d, t), n in c.items()])
 
 
-def test_latest_concept_list(spark, sf_small, stored):
+def test_latest_concept_list(spark, root, stored):
     best = {}
     for _, r in stored[stored.role == "assistant"].iterrows():
         arr = _first_array(r.text)
@@ -152,14 +157,14 @@ def test_latest_concept_list(spark, sf_small, stored):
         if r.session_id not in best or key > best[r.session_id][0]:
             best[r.session_id] = (key, r.reply_id, arr)
     expected = [(s, v[1], v[2]) for s, v in best.items()]
-    assert_same_rows(P.latest_concept_list_job(spark, sf_small), expected)
+    assert_same_rows(P.latest_concept_list_job(spark, root), expected)
 
 
-def test_stream_classify_matches_batch_and_reruns(spark, sf_small, stored, scratch):
+def test_stream_classify_matches_batch_and_reruns(spark, root, stored, scratch):
     out = os.path.join(scratch, "stream")
     expected = [(rid, *classify_reply(t)) for rid, t in zip(stored.reply_id, stored.text)]
-    assert_same_rows(P.stream_classify_replies_job(spark, sf_small, out_dir=out), expected)
-    assert_same_rows(P.stream_classify_replies_job(spark, sf_small, out_dir=out), expected)
+    assert_same_rows(P.stream_classify_replies_job(spark, root, out_dir=out), expected)
+    assert_same_rows(P.stream_classify_replies_job(spark, root, out_dir=out), expected)
 
 
 def test_json_objects_need_a_whole_parse(spark):
@@ -173,10 +178,10 @@ def test_json_objects_need_a_whole_parse(spark):
     assert got == {1: '{"a": 1}', 2: '{"b": 1}', 3: "{}", 4: "{}", 5: '{"tool": "t"}'}
 
 
-def test_stream_restart_emits_each_reply_once(spark, sf_small, stored, scratch):
+def test_stream_restart_emits_each_reply_once(spark, root, stored, scratch):
     from lexatlas.streaming.replies import stream_classify
 
-    rows = pd.read_parquet(os.path.join(sf_small, "chat_replies.parquet"))
+    rows = pd.read_parquet(os.path.join(root, "chat_replies.parquet"))
     src = os.path.join(scratch, "arrivals")
     os.makedirs(src)
     half = len(rows) // 2
