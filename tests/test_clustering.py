@@ -206,8 +206,11 @@ def test_oversized_buckets_are_refined(spark):
     assert len(small) >= 0.9 * len(full)
 
 
-def test_tree_on_stored_languages_equals_kruskal(spark, sf_small):
-    lsets = P._sets(spark, sf_small)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tree_on_stored_languages_equals_kruskal(spark, data_dir, scale):
+    import os
+
+    lsets = P._sets(spark, os.path.join(data_dir, scale))
     sets = [r.concepts for r in lsets.orderBy("id").collect()]
     dist = cl.language_distances(lsets).checkpoint()
     cores = cl.core_distances(lsets, dist, 3).checkpoint()

@@ -53,8 +53,9 @@ def test_edges_corners_and_pixels(spark):
     assert not [r for r in rows if r.ID in ("2", "3")]
 
 
-def test_pyramid_decodes_to_pixels(spark, sf_small, scratch):
-    pts = P._points(spark, sf_small)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pyramid_decodes_to_pixels(spark, data_dir, scale):
+    pts = P._points(spark, os.path.join(data_dir, scale))
     expected = Counter((r.data_type, r.dataset_name, r.z, r.x, r.y, r.px, r.py, r.ID)
                        for r in tl.tile_pixels(pts, 0, 3).collect())
     for chunks in (256, 1, 3):
