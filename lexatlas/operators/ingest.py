@@ -93,9 +93,13 @@ def write_converted(parsed: DataFrame, out_root: str, data_type: str = SPOKEN) -
 
 def convert_to_parquet(files: DataFrame, out_root: str) -> DataFrame:
     """Convert every latest file; a malformed file fails alone."""
+    from lexatlas.session import checkpoint_dir
+
+    checkpoint_dir(files.sparkSession)
     parsed = parsed_files(files).persist()
     write_converted(parsed, out_root)
-    report = convert_report(parsed)
+    report = convert_report(parsed).checkpoint()
+    parsed.unpersist()
     return report
 
 
@@ -214,7 +218,10 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
     """
     from lexatlas.operators.catalog import gloss_index, gloss_vocabulary
 
+    from lexatlas.session import checkpoint_dir
+
     spark = files.sparkSession
+    checkpoint_dir(spark)
     parsed = parsed_files(files).persist()
     report = validate_datasets(parsed)
     accepted = report.where("valid").select("dataset_name").persist()
@@ -233,9 +240,12 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
     out = report.join(counts, "dataset_name", "left")
     n = {t: F.when(F.col("valid"), F.coalesce(F.col(f"`{f}`"), F.lit(0))).otherwise(F.lit(0))
          .cast("bigint") for f, t in STAR_TABLES.items()}
-    return out.select("dataset_name", F.col("valid").alias("accepted"),
-                      n["languages"].alias("languages"), n["parameters"].alias("parameters"),
-                      n["forms"].alias("forms"))
+    result = out.select("dataset_name", F.col("valid").alias("accepted"),
+                        n["languages"].alias("languages"), n["parameters"].alias("parameters"),
+                        n["forms"].alias("forms")).checkpoint()
+    accepted.unpersist()
+    parsed.unpersist()
+    return result
 
 
 def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_root: str) -> DataFrame:
@@ -247,7 +257,10 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
     ``log_root``; the log read there is part of the done set, so an immediate
     rerun converts nothing.  Log paths with no file count as failed.
     """
+    from lexatlas.session import checkpoint_dir
+
     spark = files.sparkSession
+    checkpoint_dir(spark)
     past = log.select("path", "status")
     try:
         past = past.unionByName(spark.read.parquet(log_root).select("path", "status"))
@@ -278,8 +291,12 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
      .write.mode("append").parquet(log_root))
     statuses = spark.createDataFrame([("converted",), ("skipped",), ("failed",)], "status string")
     counts = run.groupBy("status").agg(F.count(F.lit(1)).alias("files"))
-    return (statuses.join(F.broadcast(counts), "status", "left")
-            .select("status", F.coalesce("files", F.lit(0)).cast("bigint").alias("files")))
+    result = (statuses.join(F.broadcast(counts), "status", "left")
+              .select("status", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"))
+              .checkpoint())
+    run.unpersist()
+    todo.unpersist()
+    return result
 
 
 def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str) -> DataFrame:
@@ -304,13 +321,20 @@ def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str)
             for c in cols], "data_type", "dataset_name")
         (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_type", "dataset_name").parquet(collection_root))
+    from lexatlas.session import checkpoint_dir
+
+    checkpoint_dir(spark)
     merged = spark.read.parquet(collection_root)
     counts = merged.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("forms"))
     flagged = accepted.withColumn("_new", F.lit(True))
-    return (counts.join(flagged, "dataset_name", "left")
-            .select("dataset_name",
-                    F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("held")).alias("source"),
-                    "forms"))
+    result = (counts.join(flagged, "dataset_name", "left")
+              .select("dataset_name",
+                      F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("held")).alias("source"),
+                      "forms")
+              .checkpoint())
+    accepted.unpersist()
+    parsed.unpersist()
+    return result
 
 
 def select_new_datasets(records: DataFrame, held_names: DataFrame) -> DataFrame:
