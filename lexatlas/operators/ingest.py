@@ -81,14 +81,37 @@ def _typed_tables(records: DataFrame) -> list[DataFrame]:
     return frames
 
 
+def run_concurrently(writes, max_jobs: int = 8) -> None:
+    """Run independent Spark writes as concurrent jobs from driver threads.
+
+    Each write targets its own partitions; with dynamic partition overwrite
+    every job stages its files separately and commits only its partitions.
+    """
+    writes = list(writes)
+    if len(writes) <= 1:
+        for w in writes:
+            w()
+        return
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def write_converted(parsed: DataFrame, out_root: str, data_type: str = SPOKEN) -> None:
     """Write every well-formed file as a table under
-    ``data_type=/dataset_name=/table_name=`` (dynamic partition overwrite)."""
-    for frame in _typed_tables(records_of(parsed)):
-        (frame.withColumn("data_type", F.lit(data_type))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_type", "dataset_name", "table_name")
-         .parquet(out_root))
+    ``data_type=/dataset_name=/table_name=`` (dynamic partition overwrite).
+
+    One write per distinct header, run as concurrent jobs.
+    """
+    def writer(frame):
+        return lambda: (frame.withColumn("data_type", F.lit(data_type))
+                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                        .partitionBy("data_type", "dataset_name", "table_name")
+                        .parquet(out_root))
+
+    run_concurrently(writer(f) for f in _typed_tables(records_of(parsed)))
 
 
 def convert_to_parquet(files: DataFrame, out_root: str) -> DataFrame:
@@ -226,9 +249,12 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
     report = validate_datasets(parsed)
     accepted = report.where("valid").select("dataset_name").persist()
     tables = star_tables(parsed, accepted)
-    for table, df in tables.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_type", "dataset_name").parquet(f"{out_root}/{table}"))
+
+    def writer(table, df):
+        return lambda: (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                        .partitionBy("data_type", "dataset_name").parquet(f"{out_root}/{table}"))
+
+    run_concurrently(writer(t, d) for t, d in tables.items())
     if "parameters" in tables and accepted.limit(1).count() > 0:
         params = spark.read.parquet(f"{out_root}/parameters")
         gloss_index(params).write.mode("overwrite").parquet(f"{out_root}/gloss_index")
