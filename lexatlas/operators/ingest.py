@@ -257,8 +257,10 @@ def ingest_cldf_datasets(files: DataFrame, out_root: str) -> DataFrame:
     run_concurrently(writer(t, d) for t, d in tables.items())
     if "parameters" in tables and accepted.limit(1).count() > 0:
         params = spark.read.parquet(f"{out_root}/parameters")
-        gloss_index(params).write.mode("overwrite").parquet(f"{out_root}/gloss_index")
-        gloss_vocabulary(params).write.mode("overwrite").parquet(f"{out_root}/gloss_vocabulary")
+        run_concurrently([
+            lambda: gloss_index(params).write.mode("overwrite").parquet(f"{out_root}/gloss_index"),
+            lambda: gloss_vocabulary(params).write.mode("overwrite").parquet(f"{out_root}/gloss_vocabulary"),
+        ])
     counts = (parsed.where(F.col("file_name").isin(*STAR_TABLES))
               .groupBy("dataset_name")
               .pivot("file_name", list(STAR_TABLES))
