@@ -38,7 +38,7 @@ def test_csv_round_trip(n_cols, data, bom, crlf):
     assert p.records == expect
 
 
-def _like_reference(value, s):
+def _like_by_regex(value, s):
     if value is None:
         return False
     pattern = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch)
@@ -58,7 +58,7 @@ def test_text_match_follows_the_rule(spark, values, s):
         assert s == ""
         return
     got = {r.i for r in df.where(pred).collect()}
-    assert got == {i for i, v in enumerate(values) if _like_reference(v, s)}
+    assert got == {i for i, v in enumerate(values) if _like_by_regex(v, s)}
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
