@@ -16,6 +16,7 @@ GLOSS_QUERY = "ea"
 
 
 def catalog_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mappable languages or sites per dataset."""
     c = Corpus.load(spark, root)
     return cat.catalog_counts(c.languages, c.sites)
 
@@ -36,6 +37,7 @@ CATALOG_COUNTS_SQL = _LANG_COUNTS + " UNION ALL " + _SITE_COUNTS
 
 
 def catalog_gloss_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mappable languages with a typical concept, per spoken dataset."""
     c = Corpus.load(spark, root)
     return cat.catalog_gloss_counts(c.forms, c.languages, c.parameters, GLOSSES)
 
@@ -53,6 +55,7 @@ CATALOG_GLOSS_COUNTS_SQL = _GLOSS_COUNTS
 
 
 def catalog_combined_job(spark: SparkSession, root: str) -> DataFrame:
+    """The gloss-filtered catalogue with its Combined total."""
     c = Corpus.load(spark, root)
     return cat.catalog_combined(c.forms, c.languages, c.parameters, c.sites, GLOSSES)
 
@@ -69,11 +72,13 @@ UNION ALL {_SITE_COUNTS}
 
 
 def approx_catalog_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of the gloss-filtered language counts."""
     c = Corpus.load(spark, root)
     return cat.approx_catalog_counts(c.forms, c.languages, c.parameters, GLOSSES)
 
 
 def datasets_with_glosses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spoken datasets that list a typical concept."""
     return cat.datasets_with_glosses(Corpus.load(spark, root).parameters, GLOSSES)
 
 
@@ -115,6 +120,7 @@ FROM (SELECT DISTINCT Concepticon_Gloss FROM wl_parameters
 
 
 def glosses_for_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked glosses of the chosen datasets."""
     return cat.glosses_for_datasets(Corpus.load(spark, root).parameters, DATASETS)
 
 
@@ -128,6 +134,7 @@ FROM (SELECT DISTINCT Concepticon_Gloss FROM wl_parameters
 
 
 def search_glosses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked vocabulary glosses containing the query text."""
     params = Corpus.load(spark, root).parameters
     return cat.search_glosses(cat.gloss_index(params), GLOSS_QUERY)
 
@@ -142,6 +149,7 @@ FROM (SELECT DISTINCT Concepticon_Gloss FROM wl_parameters
 
 
 def approx_gloss_spread_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct Glottocodes per gloss."""
     c = Corpus.load(spark, root)
     return cat.approx_gloss_spread(c.forms, c.languages, c.parameters)
 
@@ -162,6 +170,7 @@ SELECT dataset_name, count::DOUBLE AS approx_count FROM ({_GLOSS_COUNTS})
 
 
 def language_concept_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Attested forms and distinct glosses per language."""
     c = Corpus.load(spark, root)
     return cat.language_concept_counts(c.forms, c.parameters)
 
@@ -181,6 +190,7 @@ LEFT JOIN (SELECT dataset_name, Language_ID, count(*) AS concepts FROM g GROUP B
 
 
 def duplicate_forms_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Form IDs repeated within a dataset, as copies or conflicts."""
     return cat.duplicate_forms_report(Corpus.load(spark, root).forms)
 
 

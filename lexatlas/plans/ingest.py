@@ -17,46 +17,56 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every well-formed fetched file."""
     return cldf.scan_csv(_files(spark, root))
 
 
 def validate_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetched dataset: valid, and what is missing or malformed."""
     return ig.validate_datasets(cldf.parsed_files(_files(spark, root)))
 
 
 def convert_to_parquet_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Convert every latest fetched file to a table and report each path."""
     return ig.convert_to_parquet(_files(spark, root), out_dir or fresh_dir(spark, "converted"))
 
 
 def migrate_incremental_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Convert files not yet converted, logging and counting outcomes."""
     out = out_dir or fresh_dir(spark, "migrated")
     return ig.migrate_incremental(_files(spark, root), read_table(spark, root, "migration_log"),
                                   f"{out}/tables", f"{out}/log")
 
 
 def column_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of every good fetched file, numerical or categorical."""
     return ig.column_catalog(cldf.parsed_files(_files(spark, root)))
 
 
 def preview_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Column names, row count and first rows of each good fetched file."""
     return ig.preview_table(cldf.parsed_files(_files(spark, root)))
 
 
 def normalize_wordlist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Long-wordlist names for the headers of every good fetched file."""
     return ig.normalize_wordlist(cldf.parsed_files(_files(spark, root)))
 
 
 def ingest_cldf_datasets_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest accepted fetched datasets into star tables and refresh the index."""
     return ig.ingest_cldf_datasets(_files(spark, root), out_dir or fresh_dir(spark, "ingested"))
 
 
 def upsert_collection_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Replace newly accepted datasets' forms in a stored collection."""
     out = out_dir or fresh_dir(spark, "collection")
     return ig.upsert_collection(read_table(spark, root, "wl_forms"), _files(spark, root),
                                 f"{out}/forms")
 
 
 def select_new_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Archive wordlist records whose dataset is not held yet."""
     held = None
     for t in ("wl_languages", "wl_parameters", "wl_forms", "cldf_files"):
         names = read_table(spark, root, t).select("dataset_name")
@@ -100,6 +110,7 @@ WHERE EXISTS (SELECT 1 FROM wl_languages l WHERE l.data_type = f.data_type AND l
 
 
 def export_csv_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Languages written as headed CSV and read back."""
     langs = read_table(spark, root, "wl_languages")
     out = ex.write_csv(langs, out_dir or fresh_dir(spark, "languages_csv"))
     schema = T.StructType([T.StructField(f.name, T.StringType()) for f in langs.schema.fields])
@@ -117,6 +128,7 @@ FROM wl_languages
 
 
 def export_json_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Sites written as JSON lines with explicit nulls and read back."""
     sites = read_table(spark, root, "site_records")
     out = ex.write_json(sites, out_dir or fresh_dir(spark, "sites_json"))
     return ex.read_json(spark, out, sites.schema)
@@ -133,14 +145,17 @@ FROM site_records
 
 
 def sanitize_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sites with NaN and infinite coordinates turned into nulls."""
     return ex.sanitize_values(read_table(spark, root, "site_records"))
 
 
 def export_arrow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sites serialised as one Arrow IPC stream per partition."""
     return ex.export_arrow(read_table(spark, root, "site_records"))
 
 
 def stream_ingest_files_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Convert fetched files as a stream, each file version once."""
     from lexatlas.streaming.files import stream_ingest
 
     out = out_dir or fresh_dir(spark, "stream_ingest")

@@ -63,6 +63,7 @@ WHERE f.data_type = 'spoken_language' AND p.Concepticon_Gloss IN {in_list(GLOSSE
 
 
 def lexical_join_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every form with its language and parameter, within each dataset."""
     c = Corpus.load(spark, root)
     return lx.lexical_join(c.forms, c.languages, c.parameters)
 
@@ -77,6 +78,7 @@ FROM {lexical_from()}
 
 
 def combine_datasets_job(spark: SparkSession, root: str) -> DataFrame:
+    """The Combined dataset: lexical rows of all spoken datasets."""
     c = Corpus.load(spark, root)
     return lx.combine_datasets(c.forms, c.languages, c.parameters)
 
@@ -94,6 +96,7 @@ WHERE f.data_type = 'spoken_language'
 
 
 def filter_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Languages whose coordinates both parse as non-zero numbers."""
     return lx.filter_coordinates(Corpus.load(spark, root).languages)
 
 
@@ -104,6 +107,7 @@ SELECT * FROM wl_languages WHERE {valid_point('Latitude', 'Longitude')}
 
 
 def filter_glosses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters whose gloss is one of the typical concepts."""
     return lx.filter_glosses(Corpus.load(spark, root).parameters, GLOSSES)
 
 
@@ -114,6 +118,7 @@ SELECT * FROM wl_parameters WHERE Concepticon_Gloss IN {in_list(GLOSSES)}
 
 
 def filter_radius_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mappable languages inside a 4,000 km box around (20, 30)."""
     return lx.filter_radius(Corpus.load(spark, root).languages, CENTRE_LAT, CENTRE_LON, RADIUS_KM)
 
 
@@ -127,6 +132,7 @@ WHERE {valid_point('Latitude', 'Longitude')}
 
 
 def filter_attested_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forms whose value holds a visible character."""
     return lx.filter_attested(Corpus.load(spark, root).forms)
 
 
@@ -137,6 +143,7 @@ SELECT * FROM wl_forms WHERE {visible('Value')}
 
 
 def filter_forms_job(spark: SparkSession, root: str) -> DataFrame:
+    """Spoken lexical rows whose value and gloss match two text filters."""
     c = Corpus.load(spark, root)
     return lx.filter_forms(c.forms, c.languages, c.parameters, FORM_FILTER, PARAMETER_FILTER)
 
@@ -176,6 +183,7 @@ WHERE f.data_type = 'spoken_language' AND p.Concepticon_Gloss IN {in_list(GLOSSE
 def browse_page_job(spark: SparkSession, root: str, limit: int = 100, offset: int = 0,
                     search: str | None = None, form_filter: str | None = None,
                     parameter_filter: str | None = None) -> DataFrame:
+    """One page of the Combined browse for the typical concepts."""
     c = Corpus.load(spark, root)
     rows = lx.browse_rows(c.forms, c.languages, c.parameters, GLOSSES, search=search,
                           form_filter=form_filter, parameter_filter=parameter_filter)
@@ -198,6 +206,7 @@ LIMIT 100 OFFSET 0
 
 
 def count_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows the Combined browse would page through."""
     c = Corpus.load(spark, root)
     return lx.count_matches(lx.browse_rows(c.forms, c.languages, c.parameters, GLOSSES))
 
@@ -209,6 +218,7 @@ SELECT count(*) AS total FROM {lexical_from()} WHERE {_BROWSE_WHERE}
 
 
 def search_languages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mappable languages whose name contains the search text."""
     return lx.search_languages(Corpus.load(spark, root).languages, LANGUAGE_SEARCH)
 
 
@@ -221,6 +231,7 @@ WHERE data_type IN ('spoken_language', 'sign_language')
 
 
 def search_sites_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mappable sites whose name or description contains the search text."""
     return lx.search_sites(Corpus.load(spark, root).sites, SITE_SEARCH)
 
 
@@ -234,6 +245,7 @@ WHERE {mappable_site('Latitude', 'Longitude')}
 
 def browse_languages_page_job(spark: SparkSession, root: str, limit: int = 100,
                               offset: int = 0) -> DataFrame:
+    """One page of one language dataset's mappable languages."""
     rows = lx.browse_languages(Corpus.load(spark, root).languages, LANGUAGE_DATASET)
     return lx.page(rows, limit, offset)
 
@@ -249,6 +261,7 @@ LIMIT 100
 
 def browse_sites_page_job(spark: SparkSession, root: str, limit: int = 100,
                           offset: int = 0) -> DataFrame:
+    """One page of one site dataset's matching mappable sites."""
     rows = lx.browse_sites(Corpus.load(spark, root).sites, SITE_DATASET, SITE_SEARCH)
     return lx.page(rows, limit, offset)
 
@@ -269,6 +282,7 @@ LAYER_BOX = (-60.0, 60.0, -120.0, 120.0)
 
 
 def filter_layer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sites meeting a caller's condition inside a bounding box."""
     sites = Corpus.load(spark, root).sites
     return lx.filter_layer(sites, LAYER_CONDITION, *LAYER_BOX)
 

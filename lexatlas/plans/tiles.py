@@ -17,16 +17,19 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tile_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every point's containing tiles at zooms 0 to 8."""
     return tl.tile_points(_points(spark, root), ZMIN, ZMAX).select("data_type", "dataset_name", "ID",
                                                                    "z", "x", "y")
 
 
 def tile_pixels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every point's pixel in each containing tile."""
     return tl.tile_pixels(_points(spark, root), ZMIN, ZMAX).select(
         "data_type", "dataset_name", "ID", "z", "x", "y", "px", "py")
 
 
 def tile_point_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Points per dataset and tile."""
     return tl.tile_point_counts(_points(spark, root), ZMIN, ZMAX)
 
 

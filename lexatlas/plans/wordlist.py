@@ -17,6 +17,7 @@ def _wordlist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def presence_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's sorted set of attested concepts."""
     return wl.presence_matrix(_wordlist(spark, root))
 
 
@@ -39,6 +40,7 @@ FROM ({_PAIRS}) GROUP BY 1, 2, 3
 
 
 def matrix_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Languages, concepts and average coverage of the presence matrix."""
     return wl.matrix_summary(_wordlist(spark, root))
 
 
@@ -60,6 +62,7 @@ MATRIX_SUMMARY_SQL = _summary_sql("")
 
 
 def concept_coverage_by_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    """The presence-matrix summary per spoken dataset."""
     return wl.matrix_summary(_wordlist(spark, root), by=["dataset_name"])
 
 
@@ -102,6 +105,7 @@ FROM r
 
 
 def fill_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's own coordinates, else its country's point."""
     langs = read_table(spark, root, "wl_languages")
     return wl.fill_coordinates(langs, read_table(spark, root, "country_points"))
 
@@ -128,6 +132,7 @@ COLLECT_MAX_LANGUAGES = 50
 
 
 def collect_wordlist_job(spark: SparkSession, root: str) -> DataFrame:
+    """A long wordlist for basic concepts, scoped by region and a language cap."""
     c = Corpus.load(spark, root)
     return wl.collect_wordlist(c.forms, c.languages, c.parameters, COLLECT_CONCEPTS,
                                regions=COLLECT_REGIONS, max_languages=COLLECT_MAX_LANGUAGES)
