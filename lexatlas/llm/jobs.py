@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexatlas.llm import decontamination, sharding, token_counts
+from lexatlas.llm import decontamination, ngram_join, sharding, token_counts
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import read_table
 
@@ -50,3 +50,8 @@ def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:
     return marks.select(
         "doc_id", "n_words", hits.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return ngram_join.similar_documents(read_table(spark, root, "documents"), size=3, percent=90)
