@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexatlas.llm import decontamination, ngram_join, sharding, token_counts
+from lexatlas.llm import (decontamination, language_id, ngram_join, quality, sharding,
+                          substring_dedup, token_counts)
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_CACHE_CONF = "spark.lexatlas.tokenCacheDir"
 CONTEXT_TOKENS = 4096
+GOOD_SCORE = 0.3
 
 
 def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +57,43 @@ def benchmark_passages_job(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90% of their three-word shingles."""
     return ngram_join.similar_documents(read_table(spark, root, "documents"), size=3, percent=90)
+
+
+def cut_repeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without 50-word passages of earlier documents.
+
+    ``kept_sha256`` is the digest of the remaining words, one space between them.
+    """
+    docs = read_table(spark, root, "documents")
+    words = F.split(F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", ""), " ")
+    whole = docs.select(
+        "doc_id", F.xxhash64("text").alias("version"),
+        F.when(F.coalesce(F.array_join(words, ""), F.lit("")) == "", 0).otherwise(F.size(words)).cast("long").alias("n_words"),
+        F.sha2(F.coalesce(F.array_join(words, " "), F.lit("")), 256).alias("whole_sha256"))
+    changed = (substring_dedup.cut_repeats(docs, window=50)
+               .select(F.col("id").alias("doc_id"), "version", "n_removed", F.sha2("kept", 256).alias("cut_sha256")))
+    return (whole.join(changed, ["doc_id", "version"], "left")
+            .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
+                    F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256")))
+
+
+def _fold(parts: int) -> Column:
+    """The fold of a document, by its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document; a quarter of them, fold 2 of 4, is never learnt from."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    found = language_id.identify_language(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is good; labels of a fifth, fold 0 of 5, are never learnt from."""
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    scores = quality.score_quality(read_table(spark, root, "documents"),
+                                   read_table(spark, root, "labels").filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
