@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexatlas.llm import (decontamination, language_id, ngram_join, quality, sharding,
-                          substring_dedup, token_counts)
+from lexatlas.llm import (decontamination, embedding_dedup, language_id, license_scan, ngram_join,
+                          packing, quality, sharding, substring_dedup, token_counts)
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import read_table
 
@@ -97,3 +97,19 @@ def score_quality_job(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "labels").filter(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """All documents laid into byte-level training sequences of 8, 16 and 32 thousand bytes."""
+    return packing.pack_documents(read_table(spark, root, "documents"), capacities=(8192, 16384, 32768))
+
+
+def link_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label whose cosine is at least 0.93, and which of each group stays."""
+    links = embedding_dedup.link_vectors(read_table(spark, root, "embeddings"), threshold=0.93)
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scan_licenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """License notices of every document, at least nine tenths of a notice's words being there."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"), coverage=0.9)

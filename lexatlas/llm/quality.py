@@ -10,10 +10,11 @@ that the fit did not see turns scores into probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -176,18 +177,29 @@ def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality") -> DataFrame:
+                  label_col: str = "quality", keep: Sequence[str] | None = None) -> DataFrame:
     """Probability that each whole text is good, learnt from ``labels``.
 
-    Returns one row per document row: the id and ``score`` from 0 to 1.  Null
-    texts count as empty.  Labels that are null are ignored; documents labelled
-    more than once count with their mean.  Other columns are ignored.
+    Returns one row per document row: the id and ``score`` from 0 to 1, or,
+    with ``keep``, a struct ``row`` of those columns and the score.  Null texts
+    count as empty.  Labels that are null are ignored; documents labelled more
+    than once count with their mean.  Other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    statistics = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                        .mapInArrow(_statistics, f"id {kind}, statistics array<double>"), "text-statistics")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    as_statistics = f"id {kind}, statistics array<double>"
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y"))
              .dropna().groupBy("id").agg(F.avg("y").alias("y")))
-    model = fit_quality(statistics, known)
-    return (statistics.mapInArrow(_scores(model, True), f"id {kind}, score double")
-            .withColumnRenamed("id", id_col))
+    if keep is None:
+        statistics = stored(rows.mapInArrow(_statistics, as_statistics), "text-statistics")
+        model = fit_quality(statistics, known)
+        return (statistics.mapInArrow(_scores(model, True), f"id {kind}, score double")
+                .withColumnRenamed("id", id_col))
+    # only labelled texts are needed for the fit; all rows are scored as they are read again
+    model = fit_quality(rows.join(known, "id", "left_semi").mapInArrow(_statistics, as_statistics), known)
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series) -> pd.Series:
+        return pd.Series(model.score(text_statistics(pa.array(text, pa.string()))))
+
+    return docs.select(F.struct(*keep).alias("row"), score(F.col(text_col)).alias("score"))
