@@ -100,6 +100,20 @@ def _stretches(present: np.ndarray, size: int, least: int) -> list[tuple[int, in
     return [(int(p[0]), int(min(p[-1] + size, len(present)))) for p in np.split(dense, cuts)]
 
 
+def _first_notice(hashes: np.ndarray, template: np.ndarray, least: int) -> tuple[int, int, int] | None:
+    """First and last word of the first alignment with enough words, and their number.
+
+    A longer passage may hold the notice more than once, so it is aligned one
+    notice's length at a time.
+    """
+    size = int(np.ceil(SLACK * len(template)))
+    for start in np.flatnonzero(np.isin(hashes, template[:len(template) - least + 1])):
+        pairs = align(hashes[start:start + size].tolist(), template.tolist())
+        if len(pairs) >= least:
+            return int(start + pairs[0][0]), int(start + pairs[-1][0]), len(pairs)
+    return None
+
+
 def _separate(found: list[dict]) -> list[dict]:
     """Of notices that overlap only the one with the most matching words; it may contain the others."""
     kept: list[dict] = []
@@ -133,16 +147,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSE_NOTICE
         for (name, template), member in zip(known, members):
             least = int(np.ceil(coverage * len(template) - 1e-9))
             for a, b in _stretches(member[symbol], int(np.ceil(SLACK * len(template))), least):
-                left = b
-                while a < left:
-                    pairs = align(hashes[a:left].tolist(), template.tolist())
-                    if len(pairs) < least or pairs[-1][0] - pairs[0][0] >= SLACK * len(template):
-                        step = _closest(hashes[a:left], template, least)
-                        if step is None:
-                            break
-                        first, last, n = step
-                    else:
-                        first, last, n = pairs[0][0], pairs[-1][0], len(pairs)
+                while (match := _first_notice(hashes[a:b], template, least)) is not None:
+                    first, last, n = match
                     found.append({"license": name, "coverage": n / len(template), "words": n,
                                   "first": a + first, "last": a + last + 1})
                     a += last + 1
@@ -171,17 +177,3 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSE_NOTICE
                              "notices array<struct<license:string,coverage:double,first:int,last:int>>")
             .withColumnRenamed("id", id_col))
 
-
-def _closest(hashes: np.ndarray, template: np.ndarray, least: int) -> tuple[int, int, int] | None:
-    """The first stretch of the template's length that aligns well enough.
-
-    Needed where a notice stands more than once, so that its words are not
-    unique in the whole passage.
-    """
-    size = int(np.ceil(SLACK * len(template)))
-    starts = np.flatnonzero(np.isin(hashes, template[:len(template) - least + 1]))
-    for start in starts:
-        pairs = align(hashes[start:start + size].tolist(), template.tolist())
-        if len(pairs) >= least:
-            return int(start + pairs[0][0]), int(start + pairs[-1][0]), len(pairs)
-    return None
