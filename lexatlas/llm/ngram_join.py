@@ -56,7 +56,7 @@ def parts_of_band(band: int, percent: int) -> tuple[int, int, int]:
     differ = most * (100 - percent) // percent
     parts = 1.15 * differ + 1
     empty = 1 + math.ceil(1.3 * parts * math.exp(-least / parts))
-    common = 1 + differ // 25
+    common = 2 + differ // 20
     return differ + 1 + empty + common, empty, common
 
 
@@ -87,6 +87,8 @@ def set_id(shingles: np.ndarray) -> int:
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Bucket of each part of a set's parity sketches, in every band where it may meet a similar set.
 
+    Every n-gram flips one of 2**32 bits of its part.  A part is named by the
+    XOR of a random number for each set bit, so equal names mean equal bits.
     The low seven bits of a bucket's number name its band.
 
     Parts without a set bit say nothing.  They are left out unless a set has
@@ -97,7 +99,7 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     lowest = np.searchsorted(_EDGES, -(-n * percent // 100), side="right") - 1
     highest = np.searchsorted(_EDGES, n, side="right") - 1
-    bit = np.uint64(1) << (shingles & np.uint64(63))
+    bit = mix(shingles + _SALT)
     for band in range(int(lowest), int(highest) + 1):
         parts, empty, _ = parts_of_band(band, percent)
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -176,11 +178,12 @@ def _similar(percent: int):
 
 
 def _meetings(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, set) of every bucket in which different sets meet.
+    """(key, set) of every bucket in which possibly similar sets meet.
 
-    Similar sets agree in more parts than their band spares.  A set that is in
-    no more common buckets than may be spared leaves those: another bucket
-    still holds it with every similar set.
+    Similar sets agree in more parts than their band spares, so a set that
+    meets others in no more buckets than that has no similar set.  A set in no
+    more common buckets than may be spared leaves those: another bucket still
+    holds it with every similar set.
     """
     rows = docs.select("text").mapInArrow(_keys(size, percent), "key long, set long")
     by_key = Window.partitionBy("key").orderBy("set")
@@ -188,13 +191,18 @@ def _meetings(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .withColumn("after", F.lead("set").over(by_key)))
     shared = stored(near.filter("coalesce(before, set) != set or coalesce(after, set) != set")
                     .select("key", "set").distinct(), "sketch-buckets")
+    band = F.col("key").bitwiseAND(127)
+    spared = F.get(F.array(*[F.lit(parts_of_band(b, percent)[2]) for b in range(len(_EDGES) - 1)]), F.col("band"))
+    for _ in range(2):
+        often = (shared.groupBy("set", band.alias("band")).count().filter(F.col("count") > spared)
+                 .select("set", "band"))
+        shared = shared.withColumn("band", band).join(often, ["set", "band"], "left_semi")
+        several = shared.groupBy("key").count().filter("count > 1").select("key")
+        shared = stored(shared.join(several, "key", "left_semi").select("key", "set"), "sketch-buckets")
     common = (shared.groupBy("key").count().filter(F.col("count") > COMMON_BUCKET)
               .select("key", F.lit(True).alias("common")))
-    band = F.col("key").bitwiseAND(127)
-    spared = F.array(*[F.lit(parts_of_band(b, percent)[2]) for b in range(len(_EDGES) - 1)])
     marked = shared.join(common, "key", "left").withColumn("band", band)
-    light = (marked.filter("common").groupBy("set", "band").count()
-             .filter(F.col("count") <= F.get(spared, F.col("band")))
+    light = (marked.filter("common").groupBy("set", "band").count().filter(F.col("count") <= spared)
              .select("set", "band", F.lit(True).alias("light")))
     kept = (marked.join(light, ["set", "band"], "left")
             .filter("common is null or light is null").select("key", "set"))
