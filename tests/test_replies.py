@@ -39,6 +39,20 @@ def test_unbalanced_call_brace_is_skipped_not_lost():
     assert clean_reply('{"tool" oops and {"action": "go"}') == '{"tool" oops and'
 
 
+def test_odd_replies_stop_nothing():
+    # Made-up replies: half a surrogate pair, and nesting beyond what a parser follows.
+    assert classify_reply('{"tool": "\\ud800"}') == ("tool_call", "\ufffd", "{}", None)
+    assert clean_reply('{"text": "a\\ud800b"}') == "a\ufffdb"
+    deep = '{"a":' * 100_000
+    assert clean_reply(deep) == deep
+    assert classify_reply(deep) == ("text", None, None, deep)
+
+
+def test_removal_that_moves_a_call_word_closer():
+    far = "{" + "x" * 30 + '{"tool": "' + "y" * 40 + '"} tool} rest'
+    assert clean_reply(far) == "rest"
+
+
 CLASSIFY_CASES = [
     ('{"text": "Hello"}', ("text", None, None, "Hello")),
     ('{"action": "cluster"}', ("tool_call", "cluster", "{}", None)),
