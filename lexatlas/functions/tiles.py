@@ -41,7 +41,7 @@ def with_containing_tiles(df: DataFrame, lat: str, lon: str, z: str) -> DataFram
     la, lo, zz = F.col(lat), F.col(lon), F.col(z)
     n = F.pow(F.lit(2.0), zz)
     lat_r = F.radians(la)
-    inside = (~F.isnan(la)) & (~F.isnan(lo)) & (F.abs(la) <= MAX_LAT)
+    inside = (~F.isnan(la)) & (F.abs(lo) <= 180.0) & (F.abs(la) <= MAX_LAT)
     tx = F.floor((lo + 180.0) / 360.0 * n)
     ty = F.floor((F.lit(1.0) - F.ln(F.tan(lat_r) + F.lit(1.0) / F.cos(lat_r)) / F.lit(math.pi)) / 2.0 * n)
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))

@@ -27,7 +27,7 @@ REQUIRED_COLUMNS = {
 STAR_TABLES = {"forms.csv": "forms", "languages.csv": "languages", "parameters.csv": "parameters"}
 
 # An optionally signed decimal number with optional exponent, no spaces.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _named(file_name: str):
@@ -285,24 +285,21 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
     ``log_root``; the log read there is part of the done set, so an immediate
     rerun converts nothing.  Log paths with no file count as failed.
     """
-    from lexatlas.session import checkpoint_dir
+    from lexatlas.session import checkpoint_dir, path_exists
 
     spark = files.sparkSession
     checkpoint_dir(spark)
     past = log.select("path", "status")
-    try:
+    if path_exists(spark, log_root):
         past = past.unionByName(spark.read.parquet(log_root).select("path", "status"))
-    except Exception:  # no log written yet
-        pass
     done = past.where(F.col("status") == "converted").select("path")
     parsed = parsed_files(files)
-    try:
-        written = spark.read.parquet(out_root).select("dataset_name", "table_name").distinct()
+    if path_exists(spark, out_root):
+        # names of digits alone stay text
+        written = spark.read.schema("dataset_name string, table_name string").parquet(out_root).distinct()
         # A table already written by a run stopped before its log append is done too.
         done = done.unionByName(parsed.join(written, ["dataset_name", "table_name"], "left_semi")
                                 .select("path"))
-    except Exception:  # no tables written yet
-        pass
     done = done.distinct()
     todo = parsed.join(done, "path", "left_anti").persist()
     write_converted(todo, out_root)
@@ -334,10 +331,10 @@ def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str)
     (created from ``forms`` when absent).  New datasets' partitions are
     overwritten in one dynamic-overwrite job; the others are not touched.
     """
+    from lexatlas.session import checkpoint_dir, path_exists
+
     spark = forms.sparkSession
-    try:
-        spark.read.parquet(collection_root).limit(1).collect()
-    except Exception:  # first run: store the held collection
+    if not path_exists(spark, collection_root):  # first run: store the held collection
         forms.write.mode("overwrite").partitionBy("data_type", "dataset_name").parquet(collection_root)
     parsed = parsed_files(files).persist()
     accepted = accepted_datasets(parsed).persist()
@@ -349,10 +346,8 @@ def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str)
             for c in cols], "data_type", "dataset_name")
         (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("data_type", "dataset_name").parquet(collection_root))
-    from lexatlas.session import checkpoint_dir
-
     checkpoint_dir(spark)
-    merged = spark.read.parquet(collection_root)
+    merged = spark.read.schema(forms.schema).parquet(collection_root)
     counts = merged.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("forms"))
     flagged = accepted.withColumn("_new", F.lit(True))
     result = (counts.join(flagged, "dataset_name", "left")

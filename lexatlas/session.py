@@ -84,6 +84,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return _join(output_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads.
+
+    Errors of the storage are raised: a table that cannot be read right now is
+    not a table that was never written.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

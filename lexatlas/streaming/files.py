@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexatlas.operators.ingest import write_converted
+from lexatlas.session import path_exists
 from lexatlas.sources.cldf import parse_contents, table_name
 
 VERSION_KEY = F.struct("modified_at", "file_id")
@@ -30,14 +31,12 @@ def _process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     versions_root = f"{out_root}/versions"
     incoming = _newest_per_path(batch.select("file_id", "dataset_name", "path", "file_name",
                                              "content", "modified_at"))
-    try:
+    if path_exists(spark, versions_root):
         seen = (spark.read.parquet(versions_root).where(F.col("batch_id") < batch_id)
                 .groupBy("path").agg(F.max(F.struct("modified_at", "file_id")).alias("_seen")))
         incoming = (incoming.join(seen, "path", "left")
                     .where(F.col("_seen").isNull() | (VERSION_KEY > F.col("_seen")))
                     .drop("_seen"))
-    except Exception:  # nothing recorded yet
-        pass
     parsed = (incoming.withColumn("p", parse_contents(F.col("content")))
               .select("path", "dataset_name", "file_name",
                       table_name(F.col("file_name")).alias("table_name"),
