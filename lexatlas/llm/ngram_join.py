@@ -10,7 +10,9 @@ bands, as the bound grows with size.  Meeting pairs are verified on the sets.
 Links are found, not listed: equal sets are one node, and a pair in one
 component already needs no check, so a group of many copies costs about one
 check per member.  No similar pair is missed: after the first round every
-pair that meets across two components is verified.
+pair that meets across two components is verified.  A large group of documents
+that are alike but not similar enough to link therefore costs the square of
+its size.
 """
 
 from __future__ import annotations
