@@ -10,9 +10,10 @@ bands, as the bound grows with size.  Meeting pairs are verified on the sets.
 Links are found, not listed: equal sets are one node, and a pair in one
 component already needs no check, so a group of many copies costs about one
 check per member.  No similar pair is missed: after the first round every
-pair that meets across two components is verified.  A large group of documents
-that are alike but not similar enough to link therefore costs the square of
-its size.
+pair that meets across two components is compared by one finer sketch per set,
+in blocks, and verified unless the sketches rule it out.  A large group of
+documents that are alike but not similar enough to link therefore costs the
+square of its size in comparisons of sketches, not in rows.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ from lexatlas.llm.text_arrays import (SPACED, binary_column, find_words, list_ar
 
 BAND_GROWTH = 1.4
 COMMON_BUCKET = 32
+BLOCK_SETS = 1000
+FINE_BITS = 1 << 16
 
 _SALT = np.uint64(0xA0761D6478BD642F)
+_FINE_SALT = np.uint64(0xE7037ED1A0B428DB)
 
 
 def band_edges() -> np.ndarray:
@@ -118,6 +122,18 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def fine_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of a whole set, with four to eight bits an n-gram and at most ``FINE_BITS``.
+
+    Its length is a power of two, so XOR-ing its halves gives the shorter
+    sketch of the same set.
+    """
+    bits = min(FINE_BITS, 64 << (len(shingles) // 16).bit_length())
+    place = (mix(shingles ^ _FINE_SALT) & np.uint64(bits - 1)).astype(np.int64)
+    odd = np.bincount(place, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,11 +174,12 @@ def _shingles(size: int):
         for batch in batches:
             expected, out = batch.column(0).to_numpy(zero_copy_only=False), []
             for own, shingles in zip(expected, shingle_sets(*binary_column(batch.column(1)), size)):
-                out.append((own, shingles.tobytes()) if set_id(shingles) == own else None)
-            out = [x for x in out if x]
+                if set_id(shingles) == own:
+                    out.append((own, len(shingles), fine_sketch(shingles).tobytes(), shingles.tobytes()))
+            own, sizes, sketches, shingles = zip(*out) if out else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary())],
-                ["set", "shingles"])
+                [pa.array(own, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.array(shingles, pa.binary())], ["set", "size", "sketch", "shingles"])
     return run
 
 
@@ -219,16 +236,82 @@ def _likeliest_pairs(meetings: DataFrame) -> DataFrame:
     return pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
 
 
-def _open_pairs(meetings: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that meet in a bucket and lie in different components."""
+def _neighbourhoods(meetings: DataFrame, components: DataFrame) -> DataFrame:
+    """(home, set, component, block, low, high): sets to compare, in blocks of bounded size.
+
+    All buckets with the same smallest set are one neighbourhood, which holds
+    a set once however many buckets it shares.  Only buckets that more than
+    one component enters count.  A neighbourhood is cut into blocks, and every
+    two blocks meet in one group (home, low, high), except two blocks of the
+    neighbourhood's largest component.
+    """
     labelled = (meetings.join(components.withColumnRenamed("node", "set"), "set", "left")
                 .select("key", "set", F.coalesce("component", "set").alias("component")))
-    mixed = (labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .filter("least != most").select("key"))
-    left = stored(labelled.join(mixed, "key"), "open-buckets")
-    right = left.select("key", F.col("set").alias("b"), F.col("component").alias("other"))
-    return (left.join(right, "key").filter("set < b and component != other")
-            .select(F.col("set").alias("a"), "b").distinct())
+    mixed = (labelled.groupBy("key").agg(F.min("set").alias("home"), F.min("component").alias("least"),
+                                         F.max("component").alias("most"))
+             .filter("least != most").select("key", "home"))
+    members = stored(labelled.join(mixed, "key").select("home", "set", "component").distinct(), "neighbourhoods")
+    sizes = (members.groupBy("home", "component").count().groupBy("home")
+             .agg(F.max_by("component", F.struct("count", "component")).alias("main"),
+                  F.ceil(F.max("count") / BLOCK_SETS).alias("main_blocks"),
+                  F.ceil((F.sum("count") - F.max("count")) / BLOCK_SETS).alias("other_blocks")))
+    in_main, spread = F.col("component") == F.col("main"), F.xxhash64("set")
+    return (members.join(sizes, "home")
+            .withColumn("block", F.when(in_main, F.pmod(spread, "main_blocks"))
+                        .otherwise(F.col("main_blocks") + F.pmod(spread, "other_blocks")))
+            .withColumn("facing", F.explode(F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(F.lit(0)),
+                                                       F.col("main_blocks") + F.col("other_blocks") - 1)))
+            .select("home", "set", "component", "block", F.least("block", "facing").alias("low"),
+                    F.greatest("block", "facing").alias("high")))
+
+
+def _near(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        sets, component, size, block, low, high = (
+            group[name].to_numpy() for name in ("set", "component", "size", "block", "low", "high"))
+        sketches = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group["sketch"].combine_chunks()]
+        words = min(map(len, sketches))
+        sketches = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in sketches])
+        one_block = low[0] == high[0]
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = [np.zeros((3, 0), dtype=np.int64)]
+        for at, row in enumerate(left):
+            facing = right[at + 1:] if one_block else right
+            facing = facing[component[facing] != component[row]]
+            apart = np.bitwise_count(sketches[facing] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+            near = apart * (100 + percent) <= (size[facing] + size[row]) * (100 - percent)
+            found.append(np.stack([np.full(near.sum(), row), facing[near], apart[near]]))
+        one, two, apart = np.concatenate(found, axis=1)
+        one, two = np.where(sets[one] < sets[two], one, two), np.where(sets[one] < sets[two], two, one)
+        return pa.table({"a": sets[one], "b": sets[two], "a_component": component[one],
+                         "b_component": component[two], "apart": apart})
+    return run
+
+
+def _near_pairs(meetings: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet in a bucket, lie in different components and may be similar by their fine sketches.
+
+    The Hamming distance of two sketches is at most the sets' symmetric
+    difference, so no similar pair is left out.
+    """
+    return (_neighbourhoods(meetings, components).join(sets.select("set", "size", "sketch"), "set")
+            .groupBy("home", "low", "high")
+            .applyInArrow(_near(percent), "a long, b long, a_component long, b_component long, apart long")
+            .distinct())
+
+
+def _nearest_of_components(pairs: DataFrame) -> DataFrame:
+    """The nearest pair of every two components."""
+    return (pairs.groupBy(F.least("a_component", "b_component"), F.greatest("a_component", "b_component"))
+            .agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*"))
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs whose ends lie in different components."""
+    one = components.select(F.col("node").alias("a"), F.col("component").alias("one"))
+    two = components.select(F.col("node").alias("b"), F.col("component").alias("two"))
+    return (pairs.select("a", "b").join(one, "a", "left").join(two, "b", "left")
+            .filter(F.coalesce("one", "a") != F.coalesce("two", "b")).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -252,7 +335,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     holders = (rows.filter("id is not null").join(meetings.select("set").distinct(), "set")
                .groupBy("set").agg(F.min("id").alias("id")))
     sets = stored(linkable.join(holders, "id").select("set", "text")
-                  .mapInArrow(_shingles(size), "set long, shingles binary").dropDuplicates(["set"]), "shingles")
+                  .mapInArrow(_shingles(size), "set long, size long, sketch binary, shingles binary")
+                  .dropDuplicates(["set"]), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
         one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("one"))
@@ -262,8 +346,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     links = verified(_likeliest_pairs(meetings))
     components = connected_components(links)
-    further = verified(_open_pairs(meetings, components))
-    components = connected_components(links.unionByName(further))
+    near = stored(_near_pairs(meetings, components, sets, percent), "near-pairs")
+    links = links.unionByName(verified(_nearest_of_components(near)))
+    components = connected_components(links)
+    components = connected_components(links.unionByName(verified(_still_apart(near, components))))
     grouped = (rows.join(components.withColumnRenamed("node", "set"), "set", "left")
                .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
