@@ -11,9 +11,11 @@ Links are found, not listed: equal sets are one node, and a pair in one
 component already needs no check, so a group of many copies costs about one
 check per member.  No similar pair is missed: after the first round every
 pair that meets across two components is compared by one finer sketch per set,
-in blocks, and verified unless the sketches rule it out.  A large group of
-documents that are alike but not similar enough to link therefore costs the
-square of its size in comparisons of sketches, not in rows.
+in blocks.  Each set is first verified against its nearest one; sets that may
+still link two components meet once more with their n-grams, and a block
+returns only links that join components.  A large group of documents that are
+alike but not similar enough to link therefore costs the square of its size in
+comparisons inside tasks, not in rows.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from lexatlas.llm.text_arrays import (SPACED, binary_column, find_words, list_ar
 BAND_GROWTH = 1.4
 COMMON_BUCKET = 32
 BLOCK_SETS = 1000
+BLOCK_SHINGLES = 4_000_000
 FINE_BITS = 1 << 16
 
 _SALT = np.uint64(0xA0761D6478BD642F)
@@ -183,6 +186,12 @@ def _shingles(size: int):
     return run
 
 
+def _overlap(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` per cent of what either has."""
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(two) - common)
+
+
 def _similar(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,8 +199,7 @@ def _similar(percent: int):
             for row in range(batch.num_rows):
                 one = np.frombuffer(batch.column(2)[row].as_buffer(), dtype=np.uint64)
                 two = np.frombuffer(batch.column(3)[row].as_buffer(), dtype=np.uint64)
-                common = len(np.intersect1d(one, two, assume_unique=True))
-                keep[row] = 100 * common >= percent * (len(one) + len(two) - common)
+                keep[row] = _overlap(one, two, percent)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep))
     return run
 
@@ -236,8 +244,8 @@ def _likeliest_pairs(meetings: DataFrame) -> DataFrame:
     return pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
 
 
-def _neighbourhoods(meetings: DataFrame, components: DataFrame) -> DataFrame:
-    """(home, set, component, block, low, high): sets to compare, in blocks of bounded size.
+def _neighbourhoods(meetings: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """(home, set, size, component, block, low, high): sets to compare, in blocks of bounded size.
 
     All buckets with the same smallest set are one neighbourhood, which holds
     a set once however many buckets it shares.  Only buckets that more than
@@ -250,68 +258,87 @@ def _neighbourhoods(meetings: DataFrame, components: DataFrame) -> DataFrame:
     mixed = (labelled.groupBy("key").agg(F.min("set").alias("home"), F.min("component").alias("least"),
                                          F.max("component").alias("most"))
              .filter("least != most").select("key", "home"))
-    members = stored(labelled.join(mixed, "key").select("home", "set", "component").distinct(), "neighbourhoods")
-    sizes = (members.groupBy("home", "component").count().groupBy("home")
-             .agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                  F.ceil(F.max("count") / BLOCK_SETS).alias("main_blocks"),
-                  F.ceil((F.sum("count") - F.max("count")) / BLOCK_SETS).alias("other_blocks")))
+    members = stored(labelled.join(mixed, "key").select("home", "set", "component").distinct()
+                     .join(sets.select("set", "size"), "set"), "neighbourhoods")
+    room = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_SETS), "size")
+    sizes = (members.groupBy("home", "component").agg(F.sum(room).alias("room")).groupBy("home")
+             .agg(F.max_by("component", F.struct("room", "component")).alias("main"),
+                  F.ceil(F.max("room") / BLOCK_SHINGLES).alias("main_blocks"),
+                  F.ceil((F.sum("room") - F.max("room")) / BLOCK_SHINGLES).alias("other_blocks")))
     in_main, spread = F.col("component") == F.col("main"), F.xxhash64("set")
     return (members.join(sizes, "home")
             .withColumn("block", F.when(in_main, F.pmod(spread, "main_blocks"))
                         .otherwise(F.col("main_blocks") + F.pmod(spread, "other_blocks")))
             .withColumn("facing", F.explode(F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(F.lit(0)),
                                                        F.col("main_blocks") + F.col("other_blocks") - 1)))
-            .select("home", "set", "component", "block", F.least("block", "facing").alias("low"),
+            .select("home", "set", "size", "component", "block", F.least("block", "facing").alias("low"),
                     F.greatest("block", "facing").alias("high")))
 
 
-def _near(percent: int):
+def _maybe_similar(group: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of a group's lower block, the rows it may be similar to, and their sketches' distances.
+
+    Only rows of different components are compared.  The Hamming distance of
+    two sketches is at most the sets' symmetric difference, so no similar pair
+    is left out.
+    """
+    component, size, block, low, high = (
+        group[name].to_numpy() for name in ("component", "size", "block", "low", "high"))
+    sketches = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group["sketch"].combine_chunks()]
+    words = min(map(len, sketches))
+    sketches = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in sketches])
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    for at, row in enumerate(left):
+        facing = right[at + 1:] if low[0] == high[0] else right
+        facing = facing[component[facing] != component[row]]
+        apart = np.bitwise_count(sketches[facing] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+        near = apart * (100 + percent) <= (size[facing] + size[row]) * (100 - percent)
+        if near.any():
+            yield row, facing[near], apart[near]
+
+
+def _nearest(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        sets, component, size, block, low, high = (
-            group[name].to_numpy() for name in ("set", "component", "size", "block", "low", "high"))
-        sketches = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group["sketch"].combine_chunks()]
-        words = min(map(len, sketches))
-        sketches = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words), axis=0) for x in sketches])
-        one_block = low[0] == high[0]
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = [np.zeros((3, 0), dtype=np.int64)]
-        for at, row in enumerate(left):
-            facing = right[at + 1:] if one_block else right
-            facing = facing[component[facing] != component[row]]
-            apart = np.bitwise_count(sketches[facing] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-            near = apart * (100 + percent) <= (size[facing] + size[row]) * (100 - percent)
-            found.append(np.stack([np.full(near.sum(), row), facing[near], apart[near]]))
-        one, two, apart = np.concatenate(found, axis=1)
-        one, two = np.where(sets[one] < sets[two], one, two), np.where(sets[one] < sets[two], two, one)
-        return pa.table({"a": sets[one], "b": sets[two], "a_component": component[one],
-                         "b_component": component[two], "apart": apart})
+        sets = group["set"].to_numpy()
+        least = np.full(len(sets), np.iinfo(np.int64).max)
+        nearest = np.full(len(sets), -1)
+        for row, facing, apart in _maybe_similar(group, percent):
+            closer = apart < least[facing]
+            least[facing[closer]], nearest[facing[closer]] = apart[closer], row
+            if apart.min() < least[row]:
+                least[row], nearest[row] = apart.min(), facing[apart.argmin()]
+        found = nearest >= 0
+        return pa.table({"set": sets[found], "other": sets[nearest[found]], "apart": least[found]})
     return run
 
 
-def _near_pairs(meetings: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a bucket, lie in different components and may be similar by their fine sketches.
-
-    The Hamming distance of two sketches is at most the sets' symmetric
-    difference, so no similar pair is left out.
-    """
-    return (_neighbourhoods(meetings, components).join(sets.select("set", "size", "sketch"), "set")
-            .groupBy("home", "low", "high")
-            .applyInArrow(_near(percent), "a long, b long, a_component long, b_component long, apart long")
-            .distinct())
+def _joining_links(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        sets, component = group["set"].to_numpy(), group["component"].to_numpy()
+        shingles = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group["shingles"].combine_chunks()]
+        label = component.copy()
+        links = []
+        for row, facing, apart in _maybe_similar(group, percent):
+            for other in facing[np.argsort(apart, kind="stable")]:
+                if label[row] != label[other] and _overlap(shingles[row], shingles[other], percent):
+                    links.append((sets[row], sets[other]))
+                    label[label == label[other]] = label[row]
+        one, two = zip(*links) if links else ([], [])
+        return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(two, pa.int64())})
+    return run
 
 
-def _nearest_of_components(pairs: DataFrame) -> DataFrame:
-    """The nearest pair of every two components."""
-    return (pairs.groupBy(F.least("a_component", "b_component"), F.greatest("a_component", "b_component"))
-            .agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("pair")).select("pair.*"))
+def _nearest_sets(meetings: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set, other): each set that may be similar to one of another component, and the nearest such set."""
+    return (_neighbourhoods(meetings, components, sets).join(sets.select("set", "sketch"), "set")
+            .groupBy("home", "low", "high").applyInArrow(_nearest(percent), "set long, other long, apart long")
+            .groupBy("set").agg(F.min_by("other", F.struct("apart", "other")).alias("other")))
 
 
-def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs whose ends lie in different components."""
-    one = components.select(F.col("node").alias("a"), F.col("component").alias("one"))
-    two = components.select(F.col("node").alias("b"), F.col("component").alias("two"))
-    return (pairs.select("a", "b").join(one, "a", "left").join(two, "b", "left")
-            .filter(F.coalesce("one", "a") != F.coalesce("two", "b")).select("a", "b"))
+def _links_between(meetings: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar sets, at most one fewer than a group has sets."""
+    return (_neighbourhoods(meetings, components, sets).join(sets.select("set", "sketch", "shingles"), "set")
+            .groupBy("home", "low", "high").applyInArrow(_joining_links(percent), "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -346,10 +373,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     links = verified(_likeliest_pairs(meetings))
     components = connected_components(links)
-    near = stored(_near_pairs(meetings, components, sets, percent), "near-pairs")
-    links = links.unionByName(verified(_nearest_of_components(near)))
+    near = stored(_nearest_sets(meetings, components, sets, percent), "nearest-sets")
+    pairs = near.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+    links = links.unionByName(verified(pairs))
     components = connected_components(links)
-    components = connected_components(links.unionByName(verified(_still_apart(near, components))))
+    unsettled = meetings.join(near.select("set"), "set", "left_semi")
+    components = connected_components(
+        links.unionByName(stored(_links_between(unsettled, components, sets, percent), "similar-sets")))
     grouped = (rows.join(components.withColumnRenamed("node", "set"), "set", "left")
                .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from lexatlas.llm import ngram_join
 from lexatlas.llm.components import connected_components
 from lexatlas.llm.ngram_join import similar_documents
 
@@ -61,6 +62,14 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert got == brute(docs, size, percent)
 
 
+def test_groups_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 400)
+    docs = made_up(9, 80)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(tuple(r) for r in similar_documents(table, 5, 80).collect()) == brute(docs, 5, 80)
+
+
 def test_odd_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (2, "A b c d")],
                                  "doc_id long, text string")
