@@ -104,3 +104,21 @@ def unique_names(header: list[str]) -> list[str]:
         out.append(name if k == 0 else f"{name}.{k}")
         seen[name] = k + 1
     return out
+
+
+def table_columns(names: list[str], reserved: tuple[str, ...] = ()) -> list[str]:
+    """Names for a stored table: different also when case is ignored, and none of them reserved.
+
+    A name that is taken gets the first free '.1', '.2', ...; others stay.
+    """
+    taken = {n.lower() for n in reserved}
+    wanted = {n.lower() for n in names}
+    out = []
+    for name in names:
+        new, k = name, 0
+        while new.lower() in taken or (k and new.lower() in wanted):
+            k += 1
+            new = f"{name}.{k}"
+        taken.add(new.lower())
+        out.append(new)
+    return out

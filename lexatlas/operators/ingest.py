@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexatlas.sources.cldf import cells_of, parsed_files, records_of
+from lexatlas.functions.csv_text import table_columns
+from lexatlas.sources.cldf import cells_of, latest_files, parsed_files, records_of, table_name
 from lexatlas.sources.tables import SPOKEN
 
 # Files a wordlist dataset needs, and the columns each must have.
@@ -26,6 +27,8 @@ REQUIRED_COLUMNS = {
 }
 STAR_TABLES = {"forms.csv": "forms", "languages.csv": "languages", "parameters.csv": "parameters"}
 
+PARTITION_COLUMNS = ("data_type", "dataset_name", "table_name")
+
 # An optionally signed decimal number with optional exponent, no spaces.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -76,7 +79,8 @@ def _typed_tables(records: DataFrame) -> list[DataFrame]:
     frames = []
     for names in headers:
         part = records.where(F.col("names") == F.array(*[F.lit(n) for n in names]))
-        cols = [F.element_at("fields", i + 1).alias(n) for i, n in enumerate(names)]
+        cols = [F.element_at("fields", i + 1).alias(n)
+                for i, n in enumerate(table_columns(names, PARTITION_COLUMNS))]
         frames.append(part.select("dataset_name", "table_name", *cols))
     return frames
 
@@ -293,17 +297,17 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
     if path_exists(spark, log_root):
         past = past.unionByName(spark.read.parquet(log_root).select("path", "status"))
     done = past.where(F.col("status") == "converted").select("path")
-    parsed = parsed_files(files)
+    latest = latest_files(files).select("path", "dataset_name", table_name(F.col("file_name")).alias("table_name"))
     if path_exists(spark, out_root):
         # names of digits alone stay text
         written = spark.read.schema("dataset_name string, table_name string").parquet(out_root).distinct()
         # A table already written by a run stopped before its log append is done too.
-        done = done.unionByName(parsed.join(written, ["dataset_name", "table_name"], "left_semi")
+        done = done.unionByName(latest.join(written, ["dataset_name", "table_name"], "left_semi")
                                 .select("path"))
     done = done.distinct()
-    todo = parsed.join(done, "path", "left_anti").persist()
+    todo = parsed_files(files.join(done, "path", "left_anti")).persist()
     write_converted(todo, out_root)
-    outcome = (parsed.select("path").join(done.withColumn("_done", F.lit(True)), "path", "left")
+    outcome = (latest.select("path").join(done.withColumn("_done", F.lit(True)), "path", "left")
                .join(todo.select("path", "ok"), "path", "left")
                .select("path", F.when(F.col("_done"), F.lit("skipped"))
                        .when(F.col("ok"), F.lit("converted"))

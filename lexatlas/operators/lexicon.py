@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexatlas.functions.coords import (in_box, parse_coordinate, radius_box,
                                        valid_language_point)
 from lexatlas.functions.text import all_of, matches, matches_any
-from lexatlas.sources.tables import LANGUAGE_COLUMNS, SPOKEN
+from lexatlas.sources.tables import LANGUAGE_COLUMNS, LANGUAGE_TYPES, SPOKEN
 
 LANGUAGE_OUT = [c for c in LANGUAGE_COLUMNS if c not in ("data_type",)]
 COMBINED = "Combined"
@@ -116,14 +116,14 @@ def combine_datasets(forms: DataFrame, languages: DataFrame, parameters: DataFra
 def lexical_matches(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
                     glosses: list[str] | None = None, search: str | None = None,
                     form_filter: str | None = None, parameter_filter: str | None = None,
-                    data_type: str = SPOKEN, dataset: str | None = None) -> DataFrame:
+                    data_types: tuple[str, ...] = (SPOKEN,), dataset: str | None = None) -> DataFrame:
     """Lexical rows of mappable languages that pass gloss and text filters.
 
     ``glosses`` (exact match) narrows parameters before any join.  ``search``
     matches Name or dataset_name, ``form_filter`` the form's Value and
     ``parameter_filter`` the gloss; all are AND-ed.
     """
-    same_type = F.col("data_type") == data_type
+    same_type = F.col("data_type").isin(*data_types)
     f = forms.where(same_type)
     lang = filter_coordinates(languages.where(same_type))
     par = parameters.where(same_type)
@@ -154,6 +154,23 @@ def browse_rows(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
     return _lexical_shape(rows)
 
 
+def browse_dataset_rows(forms: DataFrame, languages: DataFrame, parameters: DataFrame, dataset: str,
+                        glosses: list[str] | None = None, search: str | None = None,
+                        form_filter: str | None = None, parameter_filter: str | None = None) -> DataFrame:
+    """Words of one spoken or sign language dataset, before paging.
+
+    Without glosses all concepts count, so a form or concept filter is
+    required.  ``search`` matches the language's Name.
+    """
+    if not (glosses or form_filter or parameter_filter):
+        raise ValueError("browsing a dataset needs glosses, a form filter or a concept filter")
+    named = matches(F.col("Name"), search)
+    rows = lexical_matches(forms, languages if named is None else languages.where(named), parameters,
+                           glosses=glosses or None, form_filter=form_filter,
+                           parameter_filter=parameter_filter, data_types=LANGUAGE_TYPES, dataset=dataset)
+    return _lexical_shape(rows).drop("dataset_name")
+
+
 def filter_forms(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
                  form_filter: str | None, parameter_filter: str | None) -> DataFrame:
     """Lexical rows over all concepts whose Value and gloss match the filters."""
@@ -209,6 +226,39 @@ def map_points(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
         F.col("Concepticon_Gloss").alias("parameter_name"), "dataset_name")
 
 
+# Columns of a map layer; those that do not apply to a row are null.
+LAYER_COLUMNS = ["data_type", "dataset_name", "ID", "Glottocode", "Latitude", "Longitude", "form_value",
+                 "parameter_name", "Name", "Description", "Media_URL", "Date"]
+
+
+def map_layers(forms: DataFrame, languages: DataFrame, parameters: DataFrame, sites: DataFrame,
+               dataset: str | None = None, glosses: list[str] | None = None) -> DataFrame:
+    """Every mappable row of all datasets, or of one: languages and sites.
+
+    With glosses a language gives one row per word for those concepts, without
+    them one row.  Glosses do not affect sites.  NaN coordinates become null.
+    """
+    if dataset is not None:
+        languages, sites = (t.where(F.col("dataset_name") == dataset) for t in (languages, sites))
+    if glosses:
+        points = (lexical_matches(forms, languages, parameters, glosses=list(glosses),
+                                  data_types=LANGUAGE_TYPES, dataset=dataset)
+                  .select("data_type", "dataset_name", F.col("language_id").alias("ID"), "Glottocode", "Latitude",
+                          "Longitude", F.col("Value").alias("form_value"),
+                          F.col("Concepticon_Gloss").alias("parameter_name")))
+    else:
+        nothing = F.lit(None).cast("string")
+        points = (search_languages(languages, None)
+                  .select("data_type", "dataset_name", "ID", "Glottocode", "Latitude", "Longitude",
+                          nothing.alias("form_value"), nothing.alias("parameter_name")))
+    for name in ("Latitude", "Longitude"):
+        points = points.withColumn(name, parse_coordinate(F.col(name)))
+    layer = points.unionByName(search_sites(sites, None), allowMissingColumns=True)
+    for name in ("Latitude", "Longitude"):
+        layer = layer.withColumn(name, F.when(~F.isnan(name), F.col(name)))
+    return layer.select(LAYER_COLUMNS)
+
+
 def count_matches(rows: DataFrame) -> DataFrame:
     """Total rows of a browse query before paging, as one row."""
     return rows.agg(F.count(F.lit(1)).alias("total"))
@@ -244,8 +294,6 @@ def page(rows: DataFrame, limit: int = 100, offset: int = 0) -> DataFrame:
 
 def search_languages(languages: DataFrame, search: str | None) -> DataFrame:
     """Mappable languages of every language dataset whose Name matches."""
-    from lexatlas.sources.tables import LANGUAGE_TYPES
-
     out = filter_coordinates(languages.where(F.col("data_type").isin(*LANGUAGE_TYPES)))
     pred = matches(F.col("Name"), search)
     return out if pred is None else out.where(pred)

@@ -67,13 +67,17 @@ def classify_text(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kind", "tool_name", "params_json", "text"])
 
 
+# Spark may evaluate a deterministic function again for each filter on its result.
+classify_once = classify_text.asNondeterministic()
+
+
 def clean_replies(replies: DataFrame) -> DataFrame:
     return distinct_replies(replies).select("reply_id", clean_text(F.col("text")).alias("clean_text"))
 
 
 def classify(replies: DataFrame) -> DataFrame:
     """Classify each row; keeps the input columns next to the result."""
-    return replies.withColumn("_c", classify_text(F.col("text")))
+    return replies.withColumn("_c", classify_once(F.col("text")))
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:

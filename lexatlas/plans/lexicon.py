@@ -294,3 +294,56 @@ WHERE coalesce(data_type = 'genetics' AND starts_with(Date, '2024'), false)
   AND Latitude BETWEEN -60.0 AND 60.0 AND Longitude BETWEEN -120.0 AND 120.0
   AND NOT isnan(Latitude) AND NOT isnan(Longitude)
 """
+
+
+def browse_dataset_forms_job(spark: SparkSession, root: str, dataset: str = LANGUAGE_DATASET,
+                             glosses: list[str] | None = None, search: str | None = None,
+                             form_filter: str | None = None, parameter_filter: str | None = None,
+                             limit: int = 100, offset: int = 0, total_dir: str | None = None) -> DataFrame:
+    """One page of a single dataset's words; their number before paging is written to ``total_dir``.
+
+    Without glosses and filters the typical concepts are shown.
+    """
+    c = Corpus.load(spark, root)
+    if not (glosses or form_filter or parameter_filter):
+        glosses = GLOSSES
+    rows = lx.browse_dataset_rows(c.forms, c.languages, c.parameters, dataset, glosses, search=search,
+                                  form_filter=form_filter, parameter_filter=parameter_filter)
+    lx.count_matches(rows).write.parquet(total_dir or fresh_dir(spark, "browse_dataset_total"))
+    return lx.page(rows, limit, offset)
+
+
+# First page of one dataset's words for the listed glosses.
+BROWSE_DATASET_FORMS_SQL = f"""
+SELECT {_LEX_SHAPE.removeprefix('f.dataset_name, ')}
+FROM {lexical_from()}
+WHERE f.dataset_name = '{LANGUAGE_DATASET}' AND p.Concepticon_Gloss IN {in_list(GLOSSES)}
+  AND f.data_type IN ('spoken_language', 'sign_language') AND {valid_point('l.Latitude', 'l.Longitude')}
+ORDER BY ALL ASC NULLS FIRST LIMIT 100
+"""
+
+
+def map_layers_job(spark: SparkSession, root: str, dataset: str | None = None,
+                   glosses: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The map layer of every dataset, each written to its own folder as JSON lines with explicit nulls."""
+    c = Corpus.load(spark, root)
+    layers = _materialise(lx.map_layers(c.forms, c.languages, c.parameters, c.sites, dataset, glosses),
+                          fresh_dir(spark, "map_layers"))
+    (layers.write.partitionBy("data_type", "dataset_name").option("ignoreNullFields", "false")
+     .json(out_dir or fresh_dir(spark, "map_layers_json")))
+    return layers
+
+
+# Mappable languages and sites of all datasets; NaN coordinates become null.
+MAP_LAYERS_SQL = f"""
+SELECT data_type, dataset_name, ID, Glottocode,
+       CASE WHEN NOT isnan({coord('Latitude')}) THEN {coord('Latitude')} END AS Latitude,
+       CASE WHEN NOT isnan({coord('Longitude')}) THEN {coord('Longitude')} END AS Longitude,
+       NULL AS form_value, NULL AS parameter_name, NULL AS Name, NULL AS Description,
+       NULL AS Media_URL, NULL AS Date
+FROM wl_languages WHERE {valid_point('Latitude', 'Longitude')}
+UNION ALL
+SELECT data_type, dataset_name, ID, NULL, CASE WHEN NOT isnan(Latitude) THEN Latitude END,
+       CASE WHEN NOT isnan(Longitude) THEN Longitude END, NULL, NULL, Name, Description, Media_URL, Date
+FROM site_records WHERE {mappable_site('Latitude', 'Longitude')}
+"""

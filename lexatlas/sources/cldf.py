@@ -41,6 +41,10 @@ def parse_contents(content: pd.Series) -> pd.DataFrame:
                          "records": records})
 
 
+# Spark may evaluate a deterministic function again for each filter on its result.
+parse_once = parse_contents.asNondeterministic()
+
+
 def latest_files(files: DataFrame) -> DataFrame:
     """The latest version of every path."""
     newest = (files.groupBy("path")
@@ -56,7 +60,7 @@ def parsed_files(files: DataFrame) -> DataFrame:
     """Latest versions with their parse: path, dataset_name, file_name,
     table_name, modified_at, file_id, ok, error, header, names, records."""
     latest = latest_files(files)
-    return (latest.withColumn("parsed", parse_contents(F.col("content")))
+    return (latest.withColumn("parsed", parse_once(F.col("content")))
             .select("path", "dataset_name", "file_name",
                     table_name(F.col("file_name")).alias("table_name"),
                     "modified_at", "file_id", "parsed.*"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexatlas.functions.csv_text import parse_csv, unique_names
+from lexatlas.functions.csv_text import parse_csv, table_columns, unique_names
 
 
 def test_quotes_commas_and_line_breaks():
@@ -37,3 +37,8 @@ def test_header_only_file_has_no_records():
 
 def test_unique_names():
     assert unique_names(["a", "b", "a", "a"]) == ["a", "b", "a.1", "a.2"]
+
+
+def test_table_columns_differ_without_case_and_avoid_reserved_names():
+    assert table_columns(["Name", "name", "a", "a.1", "A"]) == ["Name", "name.1", "a", "a.1", "A.2"]
+    assert table_columns(["dataset_name", "ID"], ("dataset_name",)) == ["dataset_name.1", "ID"]

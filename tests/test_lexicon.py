@@ -26,6 +26,8 @@ JOBS = [
     (P.browse_languages_page_job, P.BROWSE_LANGUAGES_PAGE_SQL),
     (P.browse_sites_page_job, P.BROWSE_SITES_PAGE_SQL),
     (P.filter_layer_job, P.FILTER_LAYER_SQL),
+    (P.browse_dataset_forms_job, P.BROWSE_DATASET_FORMS_SQL),
+    (P.map_layers_job, P.MAP_LAYERS_SQL),
 ]
 
 
@@ -171,3 +173,21 @@ def test_combined_search_matches_dataset_names(spark, sf_small):
     rows = P.browse_page_job(spark, sf_small, limit=5000, search="HUBVOCAB").collect()
     assert rows and {r.dataset_name for r in rows} == {"hubvocab_lexicon"}
     assert all("hubvocab" not in (r.Name or "").lower() for r in rows)
+
+
+def test_layer_of_one_dataset_with_words(spark):
+    languages = _lang(spark, [("d", "a", "n", "g", "1", "NaN"), ("e", "a", "n", "g", "1", "2")])
+    forms = spark.createDataFrame([("spoken_language", d, "f", "a", "p", "aka") for d in "de"],
+                                  "data_type string, dataset_name string, ID string, Language_ID string, "
+                                  "Parameter_ID string, Value string")
+    parameters = spark.createDataFrame([("spoken_language", d, "p", "water", "WATER") for d in "de"],
+                                       "data_type string, dataset_name string, ID string, Name string, "
+                                       "Concepticon_Gloss string")
+    sites = spark.createDataFrame([("genetics", "d", "s", "Hill", 3.0, 4.0, None, None, "2024")],
+                                  "data_type string, dataset_name string, ID string, Name string, Latitude double, "
+                                  "Longitude double, Description string, Media_URL string, Date string")
+    assert_same_rows(lx.map_layers(forms, languages, parameters, sites, dataset="d", glosses=["WATER"]), [
+        ("spoken_language", "d", "a", "g", 1.0, None, "aka", "WATER", None, None, None, None),
+        ("genetics", "d", "s", None, 3.0, 4.0, None, None, "Hill", None, None, "2024")], lx.LAYER_COLUMNS)
+    with pytest.raises(ValueError):
+        lx.browse_dataset_rows(forms, languages, parameters, "d")
