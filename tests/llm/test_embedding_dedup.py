@@ -39,3 +39,19 @@ def test_links_nearly_all_and_nothing_else(spark):
     assert found >= 0.95 * expected > 0
     assert all(r.n_links == 0 and r.component_id == i for i, r in got.items() if i not in linked)
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_one_large_group_of_distinct_near_copies(spark):
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=24)
+    rows = np.concatenate([centre + rng.normal(size=(1500, 24)) * 0.15 * np.linalg.norm(centre) / 24 ** 0.5,
+                           rng.normal(size=(500, 24))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert near[:1500].min() > 1000
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in link_vectors(table, 0.93, leaf_rows=100, sample_rows=500).collect()}
+    assert all(got[i].n_links <= links for i, links in enumerate(near))
+    assert sum(r.n_links for r in got.values()) >= 0.98 * near.sum()
+    assert {got[i].component_id for i in range(1500)} == {0}
