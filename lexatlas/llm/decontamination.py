@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from lexatlas.llm.fm_index import FMIndex
 from lexatlas.llm.text_arrays import (ALPHANUMERIC, binary_column, covered_runs, find_words,
@@ -132,6 +133,20 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int,
 _MARKS = "n_words long, spans array<array<int>>, items array<string>"
 
 
+def _add_spans(hit: np.ndarray, first: np.ndarray, spans: list[list[list[int]]]) -> None:
+    """Flag the words that earlier benchmark blocks hit."""
+    for row, own in enumerate(spans):
+        for begin, end in own:
+            hit[first[row] + begin:first[row] + end] = True
+
+
+def _span_column(hit: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Runs of hit words of each text, as pairs of first and past-the-last word."""
+    text, begin, end = covered_runs(hit, first)
+    pairs = list_array(pa.array(np.stack((begin, end), 1).ravel().astype(np.int32)), np.full(len(text), 2))
+    return list_array(pairs, np.bincount(text, minlength=len(first) - 1))
+
+
 def _mark(shared, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add one benchmark block's hits to those that earlier blocks left."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,15 +159,9 @@ def _mark(shared, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             for row, i in zip(document, item):
                 items[row].append(known.names[i])
             if earlier:
-                for row, spans in enumerate(earlier["spans"]):
-                    items[row] = list(dict.fromkeys(earlier["items"][row] + items[row]))
-                    for begin, end in spans:
-                        hit[first[row] + begin:first[row] + end] = True
-            text, begin, end = covered_runs(hit, first)
-            pairs = list_array(pa.array(np.stack((begin, end), 1).ravel().astype(np.int32)),
-                               np.full(len(text), 2))
-            marks = [pa.array(np.diff(first)), list_array(pairs, np.bincount(text, minlength=n)),
-                     pa.array(items, pa.list_(pa.string()))]
+                items = [list(dict.fromkeys(old + new)) for old, new in zip(earlier["items"], items)]
+                _add_spans(hit, first, earlier["spans"])
+            marks = [pa.array(np.diff(first)), _span_column(hit, first), pa.array(items, pa.list_(pa.string()))]
             names = ["id", *["text"] * (not last), "n_words", "spans", "items"]
             yield pa.RecordBatch.from_arrays(batch.columns[:len(names) - 3] + marks, names)
     return run
@@ -184,18 +193,27 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int
                               text_col: str = "text", item_col: str = "item_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents, each occurrence of a benchmark phrase cut out of its text.
 
-    Keeps all columns, rows and texts without an occurrence as they are.
+    All phrases are searched in the unchanged text and cut out at once.  Keeps
+    all columns, rows and texts without an occurrence as they are.
     """
     spark = docs.sparkSession
-    place = docs.columns.index(text_col)
+    names, place = docs.columns, docs.columns.index(text_col)
+    spans_col = "spans" + "_" * max(map(len, names))  # longer than any name, so it is free
+    marked = StructType([*docs.schema.fields, StructField(spans_col, ArrayType(ArrayType(IntegerType())))])
 
-    def cutter(shared):
+    def remover(shared, last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = shared.value
             for batch in batches:
                 column = batch.column(place)
                 data, offsets, symbols, start, end, first = _symbols(column, known.vocabulary)
                 hit, _, _ = _search(symbols, first, known)
+                if batch.num_columns > len(names):
+                    _add_spans(hit, first, batch.column(len(names)).to_pylist())
+                columns = batch.columns[:len(names)]
+                if not last:
+                    yield pa.RecordBatch.from_arrays([*columns, _span_column(hit, first)], [*names, spans_col])
+                    continue
                 text, begin, stop = covered_runs(hit, first)
                 if len(text):
                     changed = column.to_pylist()
@@ -207,12 +225,11 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int
                             at = int(start[s]) if s < first[row + 1] else int(end[s - 1])
                         kept.append(data[at:offsets[row + 1]].tobytes())
                         changed[row] = b"".join(kept).decode("utf-8", "replace")
-                    column = pa.array(changed, column.type)
-                yield pa.RecordBatch.from_arrays(
-                    [column if i == place else c for i, c in enumerate(batch.columns)],
-                    batch.schema.names)
+                    columns[place] = pa.array(changed, column.type)
+                yield pa.RecordBatch.from_arrays(columns, names)
         return run
 
-    for phrases, _ in _blocks(benchmark, item_col, text_col, window, block_bytes):
-        docs = docs.mapInArrow(cutter(spark.sparkContext.broadcast(phrases)), docs.schema)
+    schema = docs.schema
+    for phrases, last in _blocks(benchmark, item_col, text_col, window, block_bytes):
+        docs = docs.mapInArrow(remover(spark.sparkContext.broadcast(phrases), last), schema if last else marked)
     return docs

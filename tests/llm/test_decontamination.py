@@ -63,6 +63,19 @@ def test_removal_keeps_other_text_and_columns(spark):
     assert got == {1: "Keep this. And  this.", 2: "one two three", 3: None, 4: "x "}
 
 
+def test_removal_is_the_same_in_many_blocks(spark):
+    word = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    docs = spark.createDataFrame([(1, f"start {word(1, 16)} end", "a"), (2, f"w1 w2 {word(6, 16)} w3 w4", None),
+                                  (3, None, "c")], "doc_id long, text string, spans string")
+    items = [(i, word(i, i + 10)) for i in range(1, 7)] + [(7, "w1 w2 w3 w4")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block_bytes in (1 << 20, 20):
+        got = remove_benchmark_passages(docs, benchmark, window=10, block_bytes=block_bytes)
+        assert got.schema == docs.schema
+        assert {r.doc_id: (r.text, r.spans) for r in got.collect()} == {
+            1: ("start end", "a"), 2: ("w1 w2 w3 w4", None), 3: (None, "c")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
