@@ -15,13 +15,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexatlas.llm import decontamination, ngram_join, packing, quality, substring_dedup
+from lexatlas.llm import decontamination, jobs, ngram_join, quality, substring_dedup
 from lexatlas.llm.storage import stored
 from lexatlas.session import build_session
 from lexatlas.sources.tables import read_table
 
 GOOD_SCORE = 0.3
-SEQUENCE_BYTES = (8192, 16384, 32768)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +52,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document in training sequences of 8, 16 and 32 thousand bytes."""
-    return packing.pack_documents(docs, capacities=SEQUENCE_BYTES)
+    """Place of every document in training sequences of 8,192, 16,384 and 32,768 tokens."""
+    return jobs.pack_by_tokens(spark, docs)
 
 
 STAGES = [

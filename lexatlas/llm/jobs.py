@@ -14,25 +14,31 @@ from pyspark.sql import functions as F
 
 from lexatlas.llm import (decontamination, embedding_dedup, language_id, license_scan, ngram_join,
                           packing, quality, sharding, substring_dedup, token_counts)
+from lexatlas.llm.storage import stored
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 TOKEN_CACHE_CONF = "spark.lexatlas.tokenCacheDir"
 CONTEXT_TOKENS = 4096
+SEQUENCE_TOKENS = (8192, 16384, 32768)
 GOOD_SCORE = 0.3
 
 
-def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a 4,096-token context.
+def count_document_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Bytes and tokens of every document (doc_id, n_bytes, n_tokens).
 
     The tokenizer lies in the folder TOKENIZER_DIR names.  Set
     ``spark.lexatlas.tokenCacheDir`` to keep the digest cache between runs;
     otherwise each run starts one of its own.
     """
     cache = spark.conf.get(TOKEN_CACHE_CONF, None) or fresh_dir(spark, "token-cache")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counts = token_counts.count_tokens(read_table(spark, root, "documents"), path, cache)
+    return token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), cache)
+
+
+def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a 4,096-token context."""
+    counts = count_document_tokens(spark, read_table(spark, root, "documents"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -99,9 +105,15 @@ def score_quality_job(spark: SparkSession, root: str) -> DataFrame:
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def pack_by_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Place of every document in training sequences of 8,192, 16,384 and 32,768 tokens."""
+    lengths = stored(count_document_tokens(spark, docs).select("doc_id", "n_tokens"), "document-lengths")
+    return packing.pack_documents(lengths, capacities=SEQUENCE_TOKENS, length_col="n_tokens")
+
+
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents laid into byte-level training sequences of 8, 16 and 32 thousand bytes."""
-    return packing.pack_documents(read_table(spark, root, "documents"), capacities=(8192, 16384, 32768))
+    """All documents laid into training sequences by their tokens."""
+    return pack_by_tokens(spark, read_table(spark, root, "documents"))
 
 
 def link_embeddings_job(spark: SparkSession, root: str) -> DataFrame:

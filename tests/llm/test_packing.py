@@ -1,8 +1,12 @@
 """Packed sequences hold every byte once and waste little."""
 
+import os
 import random
 from collections import defaultdict
 
+import sentencepiece
+
+from lexatlas.llm.jobs import TOKENIZER_FILE, pack_by_tokens
 from lexatlas.llm.packing import best_fit, pack_documents
 
 
@@ -39,3 +43,13 @@ def test_every_document_is_laid_out_whole(spark):
             assert at <= capacity
         assert sum(r.length for r in rows) > 0.9 * sum(c for _, c in sequences)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_are_as_long_as_their_tokens(spark):
+    texts = [None, "", "several common English words", "one two three " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    laid = {r.doc_id: r.n for r in pack_by_tokens(spark, docs).groupBy("doc_id").agg({"length": "sum"})
+            .withColumnRenamed("sum(length)", "n").collect()}
+    assert laid == {i: len(model.encode(text or "")) + 1 for i, text in enumerate(texts)}
