@@ -206,6 +206,17 @@ def test_oversized_buckets_are_refined(spark):
     assert len(small) >= 0.9 * len(full)
 
 
+def test_large_buckets_lose_no_neighbours(spark):
+    rng = np.random.default_rng(3)
+    # Distinct sets of 36 of 42 concepts: most pairs are 0.2 to 0.3 apart.
+    sets = [[f"C{i}" for i in rng.choice(42, 36, replace=False)] for _ in range(60)]
+    lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
+    found = [{(r.a, r.b, r.distance) for r in cl.approx_neighbors(lsets, 10, max_bucket=size).collect()}
+             for size in (15, 1000)]
+    assert found[0] == found[1]
+    assert len(found[0]) >= 0.9 * 60 * 10
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_tree_on_stored_languages_equals_kruskal(spark, data_dir, scale):
     import os
