@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexatlas.llm import (decontamination, embedding_dedup, language_id, license_scan, ngram_join,
-                          packing, quality, sharding, substring_dedup, token_counts)
+from lexatlas.llm import (decontamination, embedding_dedup, exact_dedup, language_id, license_scan,
+                          ngram_join, packing, quality, sharding, substring_dedup, token_counts)
 from lexatlas.llm.storage import stored
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import read_table
@@ -125,3 +125,10 @@ def link_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses_job(spark: SparkSession, root: str) -> DataFrame:
     """License notices of every document, at least nine tenths of a notice's words being there."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"), coverage=0.9)
+
+
+def exact_copies_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts, white space aside, and which one of them stays."""
+    found = exact_dedup.find_copies(read_table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size",
+                        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
