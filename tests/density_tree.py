@@ -1,11 +1,9 @@
-"""Cluster extraction from a minimum spanning tree (HDBSCAN's last steps).
+"""Brute-force cluster extraction from a minimum spanning tree (HDBSCAN's last steps).
 
 Given the n-1 edges of the minimum spanning tree under mutual reachability
 distance, build the single-linkage hierarchy, condense it with a minimum
 cluster size, score clusters by stability (excess of mass) and select the
 flat clustering, never the root (Campello, Moulavi and Sander, PAKDD 2013).
-The input is the tree alone (n-1 edges), so this runs in one task; all
-quadratic work happens before it, on executors.
 """
 
 from __future__ import annotations

@@ -7,9 +7,10 @@ import itertools
 import numpy as np
 import pytest
 
-from lexatlas.functions.hdbscan_tree import condense_and_label
 from lexatlas.operators import clustering as cl
+from lexatlas.operators.cluster_tree import tree_clusters
 from lexatlas.plans import clustering as P
+from tests.density_tree import condense_and_label
 from tests.helpers import assert_matches_sql
 
 
@@ -66,9 +67,8 @@ def _planted(seed=7):
 def test_tree_equals_kruskal(spark):
     sets = _planted()
     lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
-    dist = cl.language_distances(lsets, block_size=8).checkpoint()
-    cores = cl.core_distances(lsets, dist, 3).checkpoint()
-    tree = cl.reachability_tree(lsets, dist, cores).collect()
+    cores = cl.core_distances(lsets, 3, block_size=8).checkpoint()
+    tree = cl.reachability_tree(lsets, cores, block_size=8).collect()
     _, core, expected = _brute(sets)
     got_core = dict((r.id, r.core_distance) for r in cores.collect())
     assert [round(got_core[i], 12) for i in range(len(sets))] == [round(c, 12) for c in core]
@@ -112,6 +112,28 @@ def test_condense_small_cases():
     assert condense_and_label(10, edges, 5) == [0] * 5 + [1] * 5
 
 
+@pytest.mark.parametrize("edges_in_round", [60, 500_000])
+def test_clusters_in_rounds_equal_the_whole_tree(spark, edges_in_round):
+    rng = np.random.default_rng(11)
+    n, centres = 160, rng.uniform(0, 100, 9)
+    for weights in (rng.choice([0.0, 0.1, 0.2, 0.5, 0.9], n - 1), None):
+        if weights is None:  # points on a line in groups of uneven density
+            at = np.sort(np.concatenate([c + rng.normal(0, rng.uniform(0.1, 3), n // 9) for c in centres]))
+            n, weights = len(at), np.diff(at)
+            edges = [(float(w), i, i + 1) for i, w in enumerate(weights)]
+        else:
+            edges = [(float(w), int(rng.integers(0, i + 1)), i + 1) for i, w in enumerate(weights)]
+        tree = spark.createDataFrame([(a, b, w) for w, a, b in edges], "a long, b long, w double")
+        found = tree_clusters(spark.range(n), tree, 5, edges_in_round).orderBy("id").collect()
+        assert [r.cluster_id for r in found] == condense_and_label(n, edges, 5)
+
+
+def test_few_languages_are_noise(spark):
+    for sets in ([], [["a"]], [["a"], ["a", "b"]], [["a"], ["b"], ["c"]]):
+        found = cl.cluster_languages(_wordlist(spark, sets))
+        assert [r.cluster_id for r in found.collect()] == [-1] * len(sets)
+
+
 def test_approx_neighbors_recall(spark, data_dir):
     import os
 
@@ -181,10 +203,8 @@ def _brute_metric(sets, metric, k=3):
 def test_other_metrics_tree_equals_kruskal(spark, metric):
     sets = _planted()[:20] + [["lonely"]]
     lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
-    dist = cl.language_distances(lsets, block_size=6, metric=metric).checkpoint()
-    cores = cl.core_distances(lsets, dist, 3).checkpoint()
-    complete = metric not in cl.DISJOINT_AT_ONE
-    tree = cl.reachability_tree(lsets, dist, cores, complete=complete).collect()
+    cores = cl.core_distances(lsets, 3, metric, block_size=6).checkpoint()
+    tree = cl.reachability_tree(lsets, cores, metric, block_size=6).collect()
     assert sorted((r.a, r.b, round(r.w, 9)) for r in tree) == _brute_metric(sets, metric)
 
 
@@ -223,9 +243,8 @@ def test_tree_on_stored_languages_equals_kruskal(spark, data_dir, scale):
 
     lsets = P._sets(spark, os.path.join(data_dir, scale))
     sets = [r.concepts for r in lsets.orderBy("id").collect()]
-    dist = cl.language_distances(lsets).checkpoint()
-    cores = cl.core_distances(lsets, dist, 3).checkpoint()
-    tree = cl.reachability_tree(lsets, dist, cores).collect()
+    cores = cl.core_distances(lsets, 3).checkpoint()
+    tree = cl.reachability_tree(lsets, cores).collect()
     _, _, expected = _brute(sets)
     assert sorted((r.a, r.b, round(r.w, 12)) for r in tree) == sorted(
         (i, j, round(w, 12)) for i, j, w in expected)
