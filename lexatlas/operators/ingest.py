@@ -9,12 +9,20 @@ it writes and adds no rows; input files are never moved or deleted.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lexatlas.functions.csv_text import table_columns
+from lexatlas.session import as_uri, has_entries, path_exists
 from lexatlas.sources.cldf import cells_of, latest_files, parsed_files, records_of, table_name
 from lexatlas.sources.tables import SPOKEN
 
@@ -103,19 +111,43 @@ def run_concurrently(writes, max_jobs: int = 8) -> None:
             future.result()
 
 
+def partition_folder(**values: str | None) -> str:
+    """``name=value/...`` with the escapes that Spark expects in folder names."""
+    def escaped(value: str | None) -> str:
+        if not value:
+            return "__HIVE_DEFAULT_PARTITION__"
+        return "".join(f"%{ord(c):02X}" if ord(c) < 32 or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
+    return "/".join(f"{name}={escaped(value)}" for name, value in values.items())
+
+
 def write_converted(parsed: DataFrame, out_root: str, data_type: str = SPOKEN) -> None:
     """Write every well-formed file as a table under
-    ``data_type=/dataset_name=/table_name=`` (dynamic partition overwrite).
+    ``data_type=/dataset_name=/table_name=``, all columns as text.
 
-    One write per distinct header, run as concurrent jobs.
+    One job writes all files, each with the columns of its own header; a file
+    with a header alone becomes an empty table.  The name of a stored file
+    comes from its source path, and it appears under that name only when it is
+    complete, so a newer version or a retried task replaces it as a whole.
     """
-    def writer(frame):
-        return lambda: (frame.withColumn("data_type", F.lit(data_type))
-                        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                        .partitionBy("data_type", "dataset_name", "table_name")
-                        .parquet(out_root))
-
-    run_concurrently(writer(f) for f in _typed_tables(records_of(parsed)))
+    uri = as_uri(out_root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                path, dataset, table, names, records = (batch[c][row].as_py() for c in batch.schema.names)
+                columns = list(zip(*records, strict=True)) or [()] * len(names)
+                stored = pa.table([pa.array(c, pa.string()) for c in columns], names=table_columns(names, PARTITION_COLUMNS))
+                folder = f"{base}/{partition_folder(data_type=data_type, dataset_name=dataset, table_name=table)}"
+                name = hashlib.sha256(path.encode()).hexdigest()[:32]
+                fs.create_dir(folder, recursive=True)
+                begun = f"{folder}/_{name}-{uuid.uuid4().hex}"
+                pq.write_table(stored, begun, filesystem=fs)
+                fs.move(begun, f"{folder}/{name}.parquet")
+            yield batch.select(["path"])
+
+    files = parsed.where("ok").select("path", "dataset_name", "table_name", "names", "records")
+    files.mapInArrow(write, "path string").write.format("noop").mode("overwrite").save()
 
 
 def convert_to_parquet(files: DataFrame, out_root: str) -> DataFrame:
@@ -289,7 +321,7 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
     ``log_root``; the log read there is part of the done set, so an immediate
     rerun converts nothing.  Log paths with no file count as failed.
     """
-    from lexatlas.session import checkpoint_dir, path_exists
+    from lexatlas.session import checkpoint_dir
 
     spark = files.sparkSession
     checkpoint_dir(spark)
@@ -328,30 +360,53 @@ def migrate_incremental(files: DataFrame, log: DataFrame, out_root: str, log_roo
     return result
 
 
-def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str) -> DataFrame:
-    """Replace the forms partitions of newly accepted datasets wholly.
+def read_snapshot(spark: SparkSession, collection_root: str, schema) -> DataFrame:
+    """The forms of every dataset's current version."""
+    versions = spark.read.schema("dataset_name string, version string, number long").parquet(f"{collection_root}/versions")
+    current = versions.groupBy("dataset_name").agg(F.max_by("version", "number").alias("version"))
+    stored = StructType([*schema.fields, StructField("version", StringType())])
+    rows = spark.read.schema(stored).parquet(f"{collection_root}/rows")
+    return rows.join(current, ["dataset_name", "version"]).select(schema.names)
+
 
-    ``collection_root`` holds forms partitioned by data_type and dataset_name
-    (created from ``forms`` when absent).  New datasets' partitions are
-    overwritten in one dynamic-overwrite job; the others are not touched.
+def _add_version(rows: DataFrame, datasets: DataFrame, collection_root: str, number: int) -> None:
+    """Store rows as a new version, then make it the current one of the datasets."""
+    version = F.lit(uuid.uuid4().hex)
+    (rows.withColumn("version", version).write.mode("append")
+     .partitionBy("version", "data_type", "dataset_name").parquet(f"{collection_root}/rows"))
+    (datasets.select("dataset_name", version.alias("version"), F.lit(number).cast("long").alias("number"))
+     .coalesce(1).write.mode("append").parquet(f"{collection_root}/versions"))
+
+
+def upsert_collection(forms: DataFrame, files: DataFrame, collection_root: str) -> DataFrame:
+    """Replace the forms of newly accepted datasets wholly.
+
+    ``collection_root`` keeps versions: ``rows`` holds the forms of each, and
+    the table ``versions`` names the current one of every dataset (both are
+    created from ``forms`` when absent).  Readers see the new datasets all at
+    once, when their line in ``versions`` is written; a dataset that comes
+    without rows or with another data type replaces its old rows too.  Use
+    ``read_snapshot`` to read the current forms.
     """
-    from lexatlas.session import checkpoint_dir, path_exists
+    from lexatlas.session import checkpoint_dir
 
     spark = forms.sparkSession
-    if not path_exists(spark, collection_root):  # first run: store the held collection
-        forms.write.mode("overwrite").partitionBy("data_type", "dataset_name").parquet(collection_root)
+    checkpoint_dir(spark)
+    if has_entries(spark, collection_root) and not path_exists(spark, f"{collection_root}/rows"):
+        raise ValueError(f"{collection_root} holds something other than a versioned collection")
+    if not path_exists(spark, f"{collection_root}/versions"):  # first run: store the held collection
+        _add_version(forms, forms.select("dataset_name").distinct(), collection_root, 0)
     parsed = parsed_files(files).persist()
     accepted = accepted_datasets(parsed).persist()
-    new_forms = star_tables(parsed, accepted).get("forms")
-    if new_forms is not None:
+    if not accepted.isEmpty():
+        new_forms = star_tables(parsed, accepted).get("forms", forms.limit(0))
         cols = [c for c in forms.columns if c not in ("data_type", "dataset_name")]
         aligned = new_forms.select(*[
             (F.col(f"`{c}`") if c in new_forms.columns else F.lit(None).cast("string")).alias(c)
             for c in cols], "data_type", "dataset_name")
-        (aligned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("data_type", "dataset_name").parquet(collection_root))
-    checkpoint_dir(spark)
-    merged = spark.read.schema(forms.schema).parquet(collection_root)
+        latest = spark.read.parquet(f"{collection_root}/versions").agg(F.max("number")).first()[0]
+        _add_version(aligned, accepted, collection_root, (latest or 0) + 1)
+    merged = read_snapshot(spark, collection_root, forms.schema)
     counts = merged.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("forms"))
     flagged = accepted.withColumn("_new", F.lit(True))
     result = (counts.join(flagged, "dataset_name", "left")

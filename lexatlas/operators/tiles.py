@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
+from lexatlas.session import as_uri
+
 from lexatlas.functions import mvt
 from lexatlas.functions.coords import parse_coordinate
 from lexatlas.functions.text import matches, matches_any
@@ -165,17 +167,6 @@ def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int =
             .select(*TILE, F.col("n_features").cast("bigint").alias("n_features"), "mvt"))
 
 
-def _as_uri(path: str) -> str:
-    """A URI pyarrow understands: 'file:/x' and bare paths become 'file:///x'."""
-    if "://" in path:
-        return path
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    import os
-
-    return "file://" + os.path.abspath(path)
-
-
 def write_tile_files(tiles: DataFrame, root: str) -> DataFrame:
     """Write each tile to ``<root>/<data_type>/<dataset_name>/<z>/<x>/<y>.mvt``.
 
@@ -183,12 +174,12 @@ def write_tile_files(tiles: DataFrame, root: str) -> DataFrame:
     HDFS or object stores); a retried task rewrites the same files.  Rows pass
     through unchanged so the caller can also store the table.
     """
-    schema = tiles.schema
+    schema, uri = tiles.schema, as_uri(root)
 
     def write(batches):
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(_as_uri(root))
+        fs, base = pafs.FileSystem.from_uri(uri)
         for pdf in batches:
             for r in pdf.itertuples(index=False):
                 folder = f"{base}/{r.data_type}/{r.dataset_name}/{r.z}/{r.x}"

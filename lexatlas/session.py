@@ -94,6 +94,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds any file or folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path_exists(spark, path) and len(where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)) > 0
+
+
+def as_uri(path: str) -> str:
+    """A URI pyarrow understands: 'file:/x' and bare paths become 'file:///x'."""
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path.removeprefix("file:"))
+
+
 def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name

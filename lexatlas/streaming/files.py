@@ -4,7 +4,7 @@ The ``cldf_files`` rows are read as a stream.  Each micro-batch keeps, per
 path, its newest version in the batch and compares it with the versions
 already recorded; only a strictly newer version is converted, so an older
 version arriving late never replaces a newer one.  Converted tables are
-written with dynamic partition overwrite and the accepted versions under
+replaced as whole files and the accepted versions are kept under
 ``versions/batch_id=<id>``; a batch replayed after a restart rewrites exactly
 the same folders, and the stream checkpoint records which batches finished.
 """

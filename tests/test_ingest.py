@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import re
 
@@ -200,6 +201,44 @@ def test_upsert_collection(spark, root, latest, scratch):
     assert_same_rows(P.upsert_collection_job(spark, root, out_dir=out), expected)
 
 
+FILE = "file_id long, dataset_name string, path string, file_name string, content string, modified_at timestamp"
+
+
+def _files(spark, number, contents, dataset="new=set"):
+    at = datetime.datetime(2024, 1, number)
+    return spark.createDataFrame([(100 * number + i, dataset, f"raw/{dataset}/{name}", name, text, at)
+                                  for i, (name, text) in enumerate(contents.items())], FILE)
+
+
+def test_header_only_file_becomes_an_empty_table(spark, scratch):
+    files = _files(spark, 1, {"forms.csv": "ID,Value\n", "languages.csv": 'ID,id,data_type\n1,"a\nb",\n', "bad.csv": ""})
+    report = {r.table_name: (r.status, r.rows) for r in ig.convert_to_parquet(files, scratch).collect()}
+    assert report == {"forms": ("converted", 0), "languages": ("converted", 1), "bad": ("failed", None)}
+    folder = os.path.join(scratch, "data_type=spoken_language", "dataset_name=new%3Dset")
+    empty = spark.read.parquet(os.path.join(folder, "table_name=forms"))
+    assert empty.columns == ["ID", "Value"] and empty.count() == 0
+    assert sorted(os.listdir(folder)) == ["table_name=forms", "table_name=languages"]
+    newer = _files(spark, 2, {"languages.csv": "ID,Name\n1,x\n2,\n"})
+    ig.convert_to_parquet(newer, scratch)
+    stored = spark.read.parquet(os.path.join(folder, "table_name=languages"))
+    assert sorted(tuple(r) for r in stored.collect()) == [("1", "x"), ("2", None)]
+    assert spark.read.parquet(scratch).select("dataset_name").distinct().collect() == [("new=set",)]
+
+
+def test_new_version_replaces_all_old_rows(spark, scratch):
+    held = spark.createDataFrame([("sign_language", "new", "1", "a"), ("sign_language", "other", "1", "b")],
+                                 "data_type string, dataset_name string, ID string, Value string")
+    star = {"languages.csv": "ID\nl\n", "parameters.csv": "ID,Concepticon_Gloss\np,SUN\n"}
+    rows = "ID,Language_ID,Parameter_ID,Value\n7,l,p,x\n8,l,p,y\n"
+
+    def counts(files):
+        return sorted(tuple(r) for r in ig.upsert_collection(held, files, scratch).collect())
+    assert counts(_files(spark, 1, star, "new")) == [("new", "held", 1), ("other", "held", 1)]
+    assert counts(_files(spark, 2, star | {"forms.csv": rows}, "new")) == [("new", "new", 2), ("other", "held", 1)]
+    assert {r.data_type for r in ig.read_snapshot(spark, scratch, held.schema).where("ID > 1").collect()} == {"spoken_language"}
+    assert counts(_files(spark, 3, star | {"forms.csv": rows.split("\n")[0]}, "new")) == [("other", "held", 1)]
+
+
 def test_select_new_datasets(spark, sf_small, duck_small):
     assert_matches_sql(P.select_new_datasets_job(spark, sf_small), duck_small, P.SELECT_NEW_DATASETS_SQL)
 
