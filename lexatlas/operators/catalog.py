@@ -198,3 +198,35 @@ def duplicate_forms_report(forms: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("distinct_rows")))
     return (per_id.where(F.col("occurrences") > 1)
             .withColumn("conflicting", F.col("distinct_rows") > 1))
+
+
+def stored_column_catalog(languages: DataFrame, parameters: DataFrame, forms: DataFrame, sites: DataFrame) -> DataFrame:
+    """The columns that each stored dataset offers for filters and styles.
+
+    One row per column: its place from 1, stored type, and whether that type
+    is numerical.  Names and types come from the tables' schemas; of the rows
+    only the dataset names are read.  Language datasets with words also offer
+    form_value and parameter_name, and ``Combined`` stands for all spoken ones.
+    """
+    place = ["data_type", "dataset_name"]
+
+    def columns(table: DataFrame) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString().replace("string", "varchar")) for f in table.schema if f.name not in place]
+
+    def listed(datasets: DataFrame, named: list[tuple[str, str]]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(n).alias("column_name"), F.lit(t).alias("raw_type")) for n, t in named])
+        return datasets.select(*place, F.posexplode(entries).alias("_i", "_c"))
+
+    held = languages.select(*place).distinct()
+    worded = held.join(forms.select(*place).distinct(), place, "left_semi").join(
+        parameters.select(*place).distinct(), place, "left_semi")
+    words = [("form_value", "varchar"), ("parameter_name", "varchar")]
+    combined = (held.where(F.col("data_type") == SPOKEN).select("data_type").distinct()
+                .withColumn("dataset_name", F.lit("Combined")))
+    found = (listed(held.join(worded, place, "left_anti"), columns(languages))
+             .unionByName(listed(worded, columns(languages) + words))
+             .unionByName(listed(combined, [*columns(languages), *words, ("dataset_name", "varchar")]))
+             .unionByName(listed(sites.select(*place).distinct(), columns(sites))))
+    numerical = F.col("_c.raw_type").rlike("^(tinyint|smallint|int|bigint|float|double|decimal.*)$")
+    return found.select(*place, (F.col("_i") + 1).alias("position"), "_c.column_name",
+                        F.when(numerical, "numerical").otherwise("categorical").alias("kind"), "_c.raw_type")

@@ -204,3 +204,31 @@ SELECT dataset_name, ID, sum(n)::BIGINT AS occurrences, count(*) AS distinct_row
        count(*) > 1 AS conflicting
 FROM whole GROUP BY 1, 2 HAVING sum(n) > 1
 """
+
+
+def stored_column_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """The columns of every stored dataset, with type and kind."""
+    c = Corpus.load(spark, root)
+    return cat.stored_column_catalog(c.languages, c.parameters, c.forms, c.sites)
+
+
+# Columns from the database's own catalogue, per dataset of each table.
+STORED_COLUMN_CATALOG_SQL = """
+WITH cols AS (SELECT table_name, column_name, lower(data_type) AS raw_type, column_index AS i FROM duckdb_columns()
+              WHERE column_name NOT IN ('data_type', 'dataset_name')),
+     l AS (SELECT DISTINCT data_type, dataset_name FROM wl_languages),
+     worded AS (SELECT * FROM l WHERE (data_type, dataset_name) IN (SELECT (data_type, dataset_name) FROM wl_forms)
+                AND (data_type, dataset_name) IN (SELECT (data_type, dataset_name) FROM wl_parameters)),
+     combined AS (SELECT DISTINCT data_type, 'Combined' AS dataset_name FROM l WHERE data_type = 'spoken_language'),
+     extra AS (SELECT * FROM (VALUES ('form_value', 1001), ('parameter_name', 1002)) AS e(column_name, i)),
+     listed AS (
+       SELECT l.*, column_name, raw_type, i FROM (FROM l UNION ALL FROM combined) l, cols WHERE table_name = 'wl_languages'
+       UNION ALL SELECT w.*, column_name, 'varchar', i FROM (FROM worded UNION ALL FROM combined) w, extra
+       UNION ALL SELECT *, 'dataset_name', 'varchar', 1003 FROM combined
+       UNION ALL SELECT s.*, column_name, raw_type, i
+         FROM (SELECT DISTINCT data_type, dataset_name FROM site_records) s, cols WHERE table_name = 'site_records')
+SELECT data_type, dataset_name, (row_number() OVER (PARTITION BY data_type, dataset_name ORDER BY i))::INTEGER AS position,
+       column_name, CASE WHEN raw_type IN ('double', 'float', 'integer', 'bigint') THEN 'numerical' ELSE 'categorical' END AS kind,
+       raw_type
+FROM listed
+"""
