@@ -71,7 +71,7 @@ def cut_repeats_job(spark: SparkSession, root: str) -> DataFrame:
     ``kept_sha256`` is the digest of the remaining words, one space between them.
     """
     docs = read_table(spark, root, "documents")
-    words = F.split(F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), "^ | $", ""), " ")
+    words = F.split(F.regexp_replace(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), r"^ | \z", ""), " ")
     whole = docs.select(
         "doc_id", F.xxhash64("text").alias("version"),
         F.when(F.coalesce(F.array_join(words, ""), F.lit("")) == "", 0).otherwise(F.size(words)).cast("long").alias("n_words"),

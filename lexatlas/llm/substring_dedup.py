@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexatlas.llm.fm_index import FMIndex
-from lexatlas.llm.storage import stored
+from lexatlas.llm.storage import stored, stored_alone
 from lexatlas.llm.text_arrays import (SPACED, binary_column, find_words, list_array, ngram_hashes,
                                       ragged, slices)
 
@@ -265,9 +265,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
 
     Keeps all rows and columns; a changed text has one space between its words.
     """
-    changed = stored(cut_repeats(docs, window, id_col, text_col), "changed-texts").select(
-        F.col("id").alias("_changed_id"), F.col("version").alias("_changed_version"), F.col("kept").alias("_kept"))
-    joined = docs.join(changed, (docs[id_col] == F.col("_changed_id"))
-                       & (F.xxhash64(docs[text_col]) == F.col("_changed_version")), "left")
-    return joined.select(*[F.coalesce("_kept", docs[c]).alias(c) if c == text_col else docs[c]
-                           for c in docs.columns])
+    changed = stored_alone(lambda: cut_repeats(docs, window, id_col, text_col), "changed-texts")
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row").getField(text_col)
+    same = (F.col("row").getField(id_col) == changed["id"]) & (F.xxhash64(text) == changed["version"])
+    columns = [F.coalesce("kept", text).alias(c) if c == text_col else F.col("row").getField(c).alias(c)
+               for c in docs.columns]
+    return rows.join(changed, same, "left").select(columns)
