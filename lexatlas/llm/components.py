@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexatlas.llm.storage import stored
+from lexatlas.llm.storage import stored, stored_alone
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -38,10 +38,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null end or both ends equal are ignored; nodes without links
     are absent.
     """
-    links = stored(links.select("a", "b").filter("a != b").distinct(), "links")
-    state = _state(links)
-    while True:
-        links = stored(_small_star(_large_star(links)), "links")
-        before, state = state, _state(links)
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    def rounds() -> DataFrame:
+        now = stored(links.select("a", "b").filter("a != b").distinct(), "links")
+        state = _state(now)
+        while True:
+            now = stored(_small_star(_large_star(now)), "links")
+            before, state = state, _state(now)
+            if state == before:
+                return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    return stored_alone(rounds, "components")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexatlas.llm.components import connected_components
-from lexatlas.llm.storage import stored
+from lexatlas.llm.storage import stored, stored_alone
 from lexatlas.llm.text_arrays import (SPACED, binary_column, find_words, list_array, mix,
                                       ngram_hashes, slices)
 
@@ -233,7 +233,7 @@ def _meetings(docs: DataFrame, size: int, percent: int) -> DataFrame:
              .select("set", "band", F.lit(True).alias("light")))
     kept = (marked.join(light, ["set", "band"], "left")
             .filter("common is null or light is null").select("key", "set"))
-    return stored(kept, "sketch-meetings")
+    return kept
 
 
 def _likeliest_pairs(meetings: DataFrame) -> DataFrame:
@@ -358,7 +358,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(docs.mapInArrow(_sets(size), f"id {kind}, n_shingles long, set long"), "shingle-sets")
     linkable = docs.filter("id is not null")
-    meetings = _meetings(linkable, size, percent)
+    meetings = stored_alone(lambda: _meetings(linkable, size, percent), "sketch-meetings")
     holders = (rows.filter("id is not null").join(meetings.select("set").distinct(), "set")
                .groupBy("set").agg(F.min("id").alias("id")))
     sets = stored(linkable.join(holders, "id").select("set", "text")
@@ -373,13 +373,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
 
     links = verified(_likeliest_pairs(meetings))
     components = connected_components(links)
-    near = stored(_nearest_sets(meetings, components, sets, percent), "nearest-sets")
+    near = stored_alone(lambda: _nearest_sets(meetings, components, sets, percent), "nearest-sets")
     pairs = near.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
     links = links.unionByName(verified(pairs))
     components = connected_components(links)
     unsettled = meetings.join(near.select("set"), "set", "left_semi")
-    components = connected_components(
-        links.unionByName(stored(_links_between(unsettled, components, sets, percent), "similar-sets")))
+    between = stored_alone(lambda: _links_between(unsettled, components, sets, percent), "similar-sets")
+    components = connected_components(links.unionByName(between))
     grouped = (rows.join(components.withColumnRenamed("node", "set"), "set", "left")
                .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set"))))
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id"))

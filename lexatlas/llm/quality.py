@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -198,8 +197,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # only labelled texts are needed for the fit; all rows are scored as they are read again
     model = fit_quality(rows.join(known, "id", "left_semi").mapInArrow(_statistics, as_statistics), known)
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(model.score(text_statistics(pa.array(text, pa.string()))))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(text)))
 
     return docs.select(F.struct(*keep).alias("row"), score(F.col(text_col)).alias("score"))
