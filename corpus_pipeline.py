@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexatlas.llm import decontamination, jobs, ngram_join, quality, substring_dedup
-from lexatlas.llm.storage import stored
+from lexatlas.llm.storage import stored_alone
 from lexatlas.session import build_session
 from lexatlas.sources.tables import read_table
 
@@ -34,11 +34,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without words stay; of rows that repeat an id and its text one stays.
     """
-    groups = ngram_join.similar_documents(docs, size=5, percent=80)
+    groups = stored_alone(lambda: ngram_join.similar_documents(docs, size=5, percent=80), "similar-documents")
     copies = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    again = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_again", F.row_number().over(again))
-    return kept.filter((F.col("_again") == 1) | F.col("doc_id").isNull()).select(docs.columns)
+    again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti").select(F.struct("*").alias("row"), again.alias("again"))
+    return kept.filter("again = 1 or row.doc_id is null").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the stored documents, each written before the next one reads it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_alone(lambda: stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
 
 
