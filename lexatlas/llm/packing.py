@@ -16,8 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +69,8 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = (8192, 16384, 32
     the largest sequence is split, every piece but the last filling one.
     Returns a row per piece: the id, ``piece`` (from 0), ``start`` in the
     document, ``length``, ``sequence``, its ``capacity`` and the piece's
-    ``offset`` in it.  Other columns are ignored; an empty table gives no rows.
+    ``offset`` in it.  Rows with a null or repeated id are each laid out like any
+    other.  Other columns are ignored; an empty table gives no rows.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     largest = max(capacities)
@@ -83,16 +83,21 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = (8192, 16384, 32
               .drop("total"))
     groups = -(-pieces.count() // group_pieces) or 1
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "id", "piece"], ascending=[False, True, True], kind="stable")
-        place, sizes = best_fit(group["length"].tolist(), capacities)
-        place = np.array(place)
-        group = group.assign(sequence=group["bucket"].astype("int64") * (2 * group_pieces + 1_000_000) + place,
-                             capacity=np.array(sizes, dtype="int32")[place])
-        group["offset"] = (group.groupby("sequence")["length"].cumsum() - group["length"]).astype("int32")
-        return group.drop(columns="bucket")
-
-    bucket = F.pmod(F.xxhash64("id", "piece", "start"), F.lit(groups)).cast("int")
-    packed = (pieces.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), ("id", "ascending"), ("piece", "ascending")])
+        lengths = group.column("length").to_pylist()
+        place, sizes = best_fit(lengths, capacities)
+        first = group.column("bucket")[0].as_py() * (2 * group_pieces + 1_000_000)
+        filled, offsets = [0] * len(sizes), []
+        for own, length in zip(place, lengths):
+            offsets.append(filled[own])
+            filled[own] += length
+        return (group.drop_columns("bucket")
+                .append_column("sequence", pa.array([first + own for own in place], pa.int64()))
+                .append_column("capacity", pa.array([sizes[own] for own in place], pa.int32()))
+                .append_column("offset", pa.array(offsets, pa.int32())))
+
+    bucket = F.pmod(F.xxhash64("id", "piece", "start", "length"), F.lit(groups)).cast("int")
+    packed = (pieces.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
         pack, f"id {kind}, piece int, start long, length int, sequence long, capacity int, offset int"))
     return packed.withColumnRenamed("id", id_col)

@@ -45,6 +45,13 @@ def test_every_document_is_laid_out_whole(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_ids_stay_exact_beside_null_and_repeated_ones(spark):
+    ids = [2**53 + 1, None, None, 7, 7, -2**63]
+    docs = spark.createDataFrame([(i, "abc" * n) for n, i in enumerate(ids)], "doc_id long, text string")
+    rows = pack_documents(docs, (16, 32)).collect()
+    assert sorted((str(r.doc_id), r.length) for r in rows) == sorted((str(i), 3 * n + 1) for n, i in enumerate(ids))
+
+
 def test_documents_are_as_long_as_their_tokens(spark):
     texts = [None, "", "several common English words", "one two three " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
