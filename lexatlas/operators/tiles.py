@@ -5,8 +5,8 @@ expressions (no spatial join), then projected to the tile's 4096-unit grid.
 Encoding avoids gathering a tile's points in one task: points of a tile are
 hashed into chunks of bounded size, each chunk encodes its features with
 value indices offset by the value counts of the chunks before it (a prefix
-sum over a tile's few chunks), and a tile is the byte concatenation of its
-chunks, done in the JVM.
+sum over a tile's few chunks).  The bytes are concatenated in the JVM, first
+those of each chunk, then the chunks of a tile.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from lexatlas.functions import mvt
 from lexatlas.functions.coords import parse_coordinate
 from lexatlas.functions.text import matches, matches_any
 from lexatlas.functions.tiles import pixel_x, pixel_y, with_containing_tiles
+from lexatlas.operators.lexicon import lexical_rows
+from lexatlas.sources.tables import LANGUAGE_TYPES
 
 TILE = ["data_type", "dataset_name", "z", "x", "y"]
 LANGUAGE_PROPS = ["data_type", "dataset_name", "ID", "Name", "Glottocode", "ISO639P3", "Family",
@@ -29,6 +31,8 @@ LANGUAGE_PROPS = ["data_type", "dataset_name", "ID", "Name", "Glottocode", "ISO6
 SITE_PROPS = ["data_type", "dataset_name", "ID", "Name", "Description", "Media_URL", "Date"]
 # Property keys of every layer: the dataset, then the non-coordinate columns.
 PROPERTY_KEYS = ["dataset"] + LANGUAGE_PROPS + ["Description", "Media_URL", "Date"]
+WORD_PROPS = LANGUAGE_PROPS + ["form_value", "parameter_name"]
+WORD_KEYS = ["dataset"] + WORD_PROPS
 
 
 def _props(cols: list[str]) -> tuple[F.Column, F.Column]:
@@ -61,6 +65,35 @@ def map_points(languages: DataFrame, sites: DataFrame, search: str | None = None
     return lang.unionByName(site).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
+def word_points(forms: DataFrame, languages: DataFrame, parameters: DataFrame, search: str | None = None,
+                form_filter: str | None = None, parameter_filter: str | None = None) -> DataFrame:
+    """A point for every word of a language dataset that passes the text filters.
+
+    ``search`` matches the language's Name, ``form_filter`` the word and
+    ``parameter_filter`` the parameter's Name; one of the last two is
+    required.  Each filter narrows its own table before the join.  Columns and
+    coordinates are those of :func:`map_points`; the word and its parameter
+    are additional properties.
+    """
+    if not (form_filter or parameter_filter):
+        raise ValueError("word tiles need a form filter or a concept filter")
+    narrowed = []
+    for table, column, text in ((forms, "Value", form_filter), (languages, "Name", search),
+                                (parameters, "Name", parameter_filter)):
+        table = table.where(F.col("data_type").isin(*LANGUAGE_TYPES))
+        wanted = matches(F.col(column), text)
+        narrowed.append(table if wanted is None else table.where(wanted))
+    words = (lexical_rows(*narrowed).withColumn("lat", parse_coordinate(F.col("Latitude")))
+             .withColumn("lon", parse_coordinate(F.col("Longitude")))
+             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .select("data_type", "dataset_name", F.col("language_id").alias("ID"), "lat", "lon",
+                     *[c for c in LANGUAGE_PROPS if c not in ("data_type", "dataset_name", "ID")],
+                     F.col("Value").alias("form_value"), "parameter_name"))
+    keys, values = _props(WORD_PROPS)
+    return words.select("data_type", "dataset_name", "ID", "lat", "lon", keys.alias("prop_keys"),
+                        values.alias("prop_values"))
+
+
 def tile_points(points: DataFrame, zmin: int = 0, zmax: int = 8) -> DataFrame:
     """One row per point and containing tile, for each zoom in zmin..zmax."""
     with_z = points.withColumn("z", F.explode(F.sequence(F.lit(zmin), F.lit(zmax))))
@@ -82,13 +115,17 @@ ENCODED_TYPE = T.StructType([T.StructField("features", T.BinaryType()),
                              T.StructField("vals", T.BinaryType())])
 
 
-@F.pandas_udf(ENCODED_TYPE)
-def _encode_points(px: pd.Series, py: pd.Series, keys: pd.Series, values: pd.Series,
-                   starts: pd.Series) -> pd.DataFrame:
+def _point_encoder(property_keys: list[str]):
     """Feature and value bytes of each point, its values indexed from its start."""
-    key_index = {k: i for i, k in enumerate(PROPERTY_KEYS)}
-    feats, vals = mvt.encode_points(px, py, keys, values, starts, key_index)
-    return pd.DataFrame({"features": feats, "vals": vals})
+    key_index = {k: i for i, k in enumerate(property_keys)}
+
+    @F.pandas_udf(ENCODED_TYPE)
+    def encode(px: pd.Series, py: pd.Series, keys: pd.Series, values: pd.Series,
+               starts: pd.Series) -> pd.DataFrame:
+        feats, vals = mvt.encode_points(px, py, keys, values, starts, key_index)
+        return pd.DataFrame({"features": feats, "vals": vals})
+
+    return encode
 
 
 def _varint_bytes(n: F.Column) -> F.Column:
@@ -110,23 +147,23 @@ def _delimited(field: int, payload: F.Column) -> F.Column:
     return F.concat(tag, _varint_bytes(F.octet_length(payload)), payload)
 
 
-def _layer_header(name: F.Column) -> F.Column:
+def _layer_header(name: F.Column, property_keys: list[str]) -> F.Column:
     """Version, name, extent and key table of a layer named ``name``."""
     version = mvt.key(mvt.LAYER_VERSION, mvt.WIRE_VARINT) + mvt.varint(2)
     extent = mvt.key(mvt.LAYER_EXTENT, mvt.WIRE_VARINT) + mvt.varint(4096)
-    keys = b"".join(mvt.length_delimited(mvt.LAYER_KEYS, k.encode("utf-8")) for k in PROPERTY_KEYS)
+    keys = b"".join(mvt.length_delimited(mvt.LAYER_KEYS, k.encode("utf-8")) for k in property_keys)
     return F.concat(F.unhex(F.lit(version.hex())),
                     _delimited(mvt.LAYER_NAME, F.encode(name, "UTF-8")),
                     F.unhex(F.lit((extent + keys).hex())))
 
 
-def _concat_binary(arr: F.Column) -> F.Column:
-    """Concatenate an array of binaries in linear time (a fold would copy the
-    growing prefix at every step)."""
-    return F.unhex(F.array_join(F.transform(arr, lambda b: F.hex(b)), ""))
+def _joined(column: str, order: str) -> F.Column:
+    """Aggregate: the binaries of a group, one after the other."""
+    return F.expr(f"listagg({column}) within group (order by {order})").alias(column)
 
 
-def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int = 256) -> DataFrame:
+def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int = 256,
+                 property_keys: list[str] = PROPERTY_KEYS) -> DataFrame:
     """One Mapbox Vector Tile per (data_type, dataset_name, z, x, y) with points.
 
     Points of a tile are hashed into ``chunks`` chunks, so no window or sort
@@ -137,8 +174,9 @@ def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int =
     chunks before its chunk (a window over one tile's chunk totals) plus that
     of the points before it in its chunk (a running sum over one chunk).
     Feature bytes come from a vectorised encoder over Arrow batches that mix
-    tiles freely; a tile is the concatenation of its points' bytes in start
-    order, done in the JVM.
+    tiles freely.  They are joined in start order, per chunk and then per tile,
+    so no task gathers one entry for each point of a tile.  ``property_keys``
+    lists every property that the points may have.
     """
     uid = F.xxhash64("data_type", "dataset_name", "ID", "lat", "lon", "prop_values")
     pix = (tile_pixels(points.withColumn("_uid", uid), zmin, zmax)
@@ -153,18 +191,17 @@ def tile_pyramid(points: DataFrame, zmin: int = 0, zmax: int = 8, chunks: int =
     offsets = per_chunk.select(*part, F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_offset"))
     start = F.col("_offset") + F.col("_upto") - F.col("_nv")
     encoded = (running.join(offsets, part)
-               .select(*TILE, start.alias("_start"),
-                       _encode_points(F.col("px"), F.col("py"), F.col("prop_keys"),
-                                      F.col("prop_values"), start).alias("e")))
-    tiles = (encoded.groupBy(*TILE)
-             .agg(F.count(F.lit(1)).alias("n_features"),
-                  F.array_sort(F.collect_list(F.struct("_start", "e.features", "e.vals"))).alias("_parts")))
-    layer = F.concat(_layer_header(F.col("dataset_name")),
-                     _concat_binary(F.transform("_parts", lambda p: p["features"])),
-                     _concat_binary(F.transform("_parts", lambda p: p["vals"])))
+               .select(*part, start.alias("_start"),
+                       _point_encoder(property_keys)(F.col("px"), F.col("py"), F.col("prop_keys"),
+                                                     F.col("prop_values"), start).alias("e"))
+               .select(*part, "_start", "e.*"))
+    joined = encoded.groupBy(*part).agg(F.count(F.lit(1)).alias("n_features"), _joined("features", "_start"),
+                                        _joined("vals", "_start"))
+    tiles = joined.groupBy(*TILE).agg(F.sum("n_features").alias("n_features"), _joined("features", "chunk"),
+                                      _joined("vals", "chunk"))
+    layer = F.concat(_layer_header(F.col("dataset_name"), property_keys), F.col("features"), F.col("vals"))
     return (tiles.withColumn("_layer", layer)
-            .withColumn("mvt", _delimited(mvt.TILE_LAYERS, F.col("_layer")))
-            .select(*TILE, F.col("n_features").cast("bigint").alias("n_features"), "mvt"))
+            .select(*TILE, "n_features", _delimited(mvt.TILE_LAYERS, F.col("_layer")).alias("mvt")))
 
 
 def write_tile_files(tiles: DataFrame, root: str) -> DataFrame:

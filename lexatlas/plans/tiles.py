@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexatlas.operators import tiles as tl
-from lexatlas.plans.sql_text import coord
+from lexatlas.plans.sql_text import coord, lexical_from
 from lexatlas.session import fresh_dir
-from lexatlas.sources.tables import read_table
+from lexatlas.sources.tables import Corpus, read_table
 
 ZMIN, ZMAX = 0, 8
 
@@ -41,14 +41,24 @@ def tile_pyramid_job(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/table")
 
 
+def lexical_tile_pyramid_job(spark: SparkSession, root: str, search: str | None = None,
+                             form_filter: str | None = None, parameter_filter: str | None = "fire") -> DataFrame:
+    """Tiles of the words that match a form or concept filter, for every language dataset."""
+    c = Corpus.load(spark, root)
+    words = tl.word_points(c.forms, c.languages, c.parameters, search, form_filter, parameter_filter)
+    return tl.tile_pyramid(words, ZMIN, ZMAX, property_keys=tl.WORD_KEYS)
+
+
 _POINTS = f"""
 SELECT data_type, dataset_name, ID, {coord('Latitude')} AS lat, {coord('Longitude')} AS lon FROM wl_languages
 UNION ALL SELECT data_type, dataset_name, ID, Latitude, Longitude FROM site_records
 """
 
-# Every (point, containing tile) for zooms 0..8, by direct bound comparison.
-_TILE_ROWS = f"""
-WITH pts AS (SELECT * FROM ({_POINTS}) WHERE lat IS NOT NULL AND lon IS NOT NULL
+
+def _tile_rows(points: str) -> str:
+    """Every (point, containing tile) for zooms 0..8, by direct bound comparison."""
+    return f"""
+WITH pts AS (SELECT * FROM ({points}) WHERE lat IS NOT NULL AND lon IS NOT NULL
                AND NOT isnan(lat) AND NOT isnan(lon) AND abs(lat) <= 85.0511287798),
 zs AS (SELECT unnest(range(0, 9)) AS z),
 cand AS (
@@ -66,6 +76,9 @@ bounds AS (
 SELECT * FROM bounds WHERE w <= lon AND lon <= e AND s <= lat AND lat <= nn
 """
 
+
+_TILE_ROWS = _tile_rows(_POINTS)
+
 # Tile membership of every point.
 TILE_POINTS_SQL = f"""
 SELECT data_type, dataset_name, ID, z::INTEGER AS z, x::INTEGER AS x, y::INTEGER AS y FROM ({_TILE_ROWS})
@@ -105,3 +118,16 @@ SELECT data_type, dataset_name, z::INTEGER AS z, x::INTEGER AS x, y::INTEGER AS
        any_value(w) AS west, any_value(s) AS south, any_value(e) AS east, any_value(nn) AS north
 FROM ({_TILE_ROWS}) GROUP BY 1, 2, 3, 4, 5
 """
+
+
+_FIRE_WORDS = f"""
+SELECT l.data_type, l.dataset_name, l.ID, {coord('l.Latitude')} AS lat, {coord('l.Longitude')} AS lon
+FROM {lexical_from()}
+WHERE f.data_type IN ('spoken_language', 'sign_language') AND p.Name ILIKE '%fire%'
+"""
+
+# Words whose parameter is named after fire, per dataset and tile.
+FIRE_WORD_COUNTS_SQL = f"""
+SELECT data_type, dataset_name, z::INTEGER AS z, x::INTEGER AS x, y::INTEGER AS y, count(*) AS n_features
+FROM ({_tile_rows(_FIRE_WORDS)}) GROUP BY ALL
+"""

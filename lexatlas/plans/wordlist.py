@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexatlas.operators import wordlist as wl
+from lexatlas.operators.replies import latest_concept_list
 from lexatlas.plans.sql_text import coord, lexical_from, valid_point, visible
 from lexatlas.session import fresh_dir
 from lexatlas.sources.tables import Corpus, read_table
@@ -52,7 +53,7 @@ WITH pairs AS (SELECT DISTINCT {sel}Glottocode, Latitude, Longitude, Concept FRO
      agg AS (SELECT {sel}count(DISTINCT (Glottocode, Latitude, Longitude)) AS languages,
                     count(DISTINCT Concept) AS concepts, count(*) AS ones FROM pairs {grp})
 SELECT {sel}languages, concepts,
-       ((2000 * ones + languages * concepts) // (2 * languages * concepts)) / 10.0 AS avg_coverage
+       coalesce(((2000 * ones + languages * concepts) // nullif(2 * languages * concepts, 0)) / 10.0, 0) AS avg_coverage
 FROM agg
 """
 
@@ -70,6 +71,12 @@ def concept_coverage_by_dataset_job(spark: SparkSession, root: str) -> DataFrame
 CONCEPT_COVERAGE_BY_DATASET_SQL = _summary_sql("dataset_name")
 
 
+def session_wordlist_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well the corpus covers the latest concept list of every chat session."""
+    lists = latest_concept_list(read_table(spark, root, "chat_replies"))
+    return wl.concept_list_coverage(lists, _wordlist(spark, root))
+
+
 def validate_wordlist_job(spark: SparkSession, root: str, out_dir: str | None = None,
                           concepts: list[str] | None = None) -> DataFrame:
     """Flag lexical rows and write clean and flagged rows to separate folders."""

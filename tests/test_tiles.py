@@ -12,6 +12,8 @@ from lexatlas.functions.mvt import decode_tile, layer_header, point_feature, str
 from lexatlas.functions.tiles import tile_bounds
 from lexatlas.operators import tiles as tl
 from lexatlas.plans import tiles as P
+from lexatlas.sources.tables import Corpus
+from tests.conftest import duck
 from tests.helpers import assert_matches_sql
 
 JOBS = [(P.tile_points_job, P.TILE_POINTS_SQL), (P.tile_point_counts_job, P.TILE_POINT_COUNTS_SQL),
@@ -72,6 +74,31 @@ def test_pyramid_decodes_to_pixels(spark, data_dir, scale):
         assert got == expected
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_word_tiles_hold_the_matching_words(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    tiles = P.lexical_tile_pyramid_job(spark, root).persist()
+    assert_matches_sql(tiles.drop("mvt"), duck(root), P.FIRE_WORD_COUNTS_SQL)
+    for tile in tiles.where("z = 2").collect():
+        (layer,) = decode_tile(tile.mvt)
+        assert layer["name"] == tile.dataset_name and len(layer["features"]) == tile.n_features
+        for _, _, props in layer["features"]:
+            assert "fire" in props["parameter_name"].lower() and props["dataset"] == tile.dataset_name
+            assert set(props) <= set(tl.WORD_KEYS)
+    tiles.unpersist()
+
+
+def test_word_tiles_combine_their_filters(spark, sf_tiny):
+    c = Corpus.load(spark, sf_tiny)
+    whole = tl.word_points(c.forms, c.languages, c.parameters, form_filter="a", parameter_filter="")
+    name, value = whole.select("prop_keys", "prop_values").where("array_contains(prop_keys, 'Name')").first()
+    props = dict(zip(name, value))
+    some = tl.word_points(c.forms, c.languages, c.parameters, search=props["Name"].upper(), form_filter="a")
+    assert 0 < some.count() < whole.count()
+    with pytest.raises(ValueError):
+        tl.word_points(c.forms, c.languages, c.parameters, search="a", form_filter="")
+
+
 def test_feature_bytes_follow_the_wire_format():
     # A point feature with one tag pair at pixel (25, 17), as in the MVT 2.1 examples:
     # tags [0, 0], type POINT, geometry [9, 50, 34].

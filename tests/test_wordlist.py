@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lexatlas.operators import wordlist as wl
 from lexatlas.plans import wordlist as P
-from tests.helpers import assert_matches_sql
+from lexatlas.plans.replies import latest_concept_list_job
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 JOBS = [
     (P.presence_matrix_job, P.PRESENCE_MATRIX_SQL),
@@ -54,3 +57,42 @@ def test_coverage_rounds_half_up(spark):
     (row,) = wl.matrix_summary(df).collect()
     assert (row.languages, row.concepts) == (8, 2)
     assert row.avg_coverage == 56.3  # 9 / 16 = 56.25 %
+
+
+def test_no_words_give_a_row_of_zeros(spark):
+    assert [tuple(r) for r in wl.matrix_summary(_small_wordlist(spark).limit(0)).collect()] == [(0, 0, 0.0)]
+    assert wl.matrix_summary(_small_wordlist(spark).limit(0), by=["Form"]).count() == 0
+
+
+def _coverage_by_hand(lists, pairs):
+    """Rows of the coverage report from (session, reply, concepts) and (language, concept) pairs."""
+    for session, reply, concepts in lists:
+        wanted = {c.upper() for c in concepts or [] if c is not None}
+        found = {c for _, c in pairs} & wanted
+        ones = [(lang, c) for lang, c in pairs if c in found]
+        languages = len({lang for lang, _ in ones})
+        cells = languages * len(found)
+        tenths = (2000 * len(ones) + cells) // (2 * cells) if cells else 0
+        yield session, reply, len(wanted), sorted(wanted - found), languages, tenths / 10
+
+
+def test_coverage_of_small_lists(spark):
+    # Sessions made up for the test.
+    lists = [("s1", 1, ["fire", "FIRE", None, "Water", "snow"]), ("s2", 2, []), ("s3", 3, ["snow"]),
+             ("s4", 4, None), ("s5", 5, ["water", "snow", "fire"]), ("s6", 6, [" fire", "water"])]
+    df = spark.createDataFrame(lists, "session_id string, reply_id bigint, concepts array<string>")
+    pairs = {("a", "FIRE"), ("a", "WATER"), ("b", "FIRE")}
+    assert_same_rows(wl.concept_list_coverage(df, _small_wordlist(spark)), _coverage_by_hand(lists, pairs))
+    assert wl.concept_list_coverage(df, _small_wordlist(spark).limit(0)).where("languages = 0").count() == 6
+    assert wl.concept_list_coverage(df.limit(0), _small_wordlist(spark)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coverage_of_stored_sessions(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    lists = [tuple(r) for r in latest_concept_list_job(spark, root).collect()]
+    pairs = {((r.Glottocode, r.Latitude, r.Longitude), c)
+             for r in P.presence_matrix_job(spark, root).collect() for c in r.concepts}
+    assert lists and pairs
+    assert_same_rows(P.session_wordlist_coverage_job(spark, root), _coverage_by_hand(lists, pairs),
+                     columns=["session_id", "reply_id", "wanted", "missing", "languages", "avg_coverage"])
