@@ -24,25 +24,40 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from lexatlas.llm.fm_index import FMIndex
 from lexatlas.llm.text_arrays import (ALPHANUMERIC, binary_column, covered_runs, find_words,
-                                      list_array, slices)
+                                      list_array, ragged, slices)
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+PATTERNS_AT_ONCE = 100_000
 
 
 @dataclass
 class Phrases:
-    """Distinct words of a benchmark block and its phrases, right-aligned."""
+    """The words of a benchmark block, stored once, and where its phrases lie in them."""
 
     vocabulary: np.ndarray
-    words: np.ndarray
+    symbols: np.ndarray
+    end: np.ndarray
     lengths: np.ndarray
     item: np.ndarray
     names: list[str]
 
+    def within(self, used: np.ndarray) -> np.ndarray:
+        """Phrases of which every word is flagged in ``used``."""
+        missing = np.zeros(len(self.symbols) + 1, dtype=np.int32)
+        np.cumsum(~used[self.symbols], out=missing[1:])
+        return np.flatnonzero(missing[self.end] == missing[self.end - self.lengths])
 
-def phrases_of(names: list[str], texts: list[str | None], window: int) -> Phrases:
+    def patterns(self, phrase: np.ndarray) -> np.ndarray:
+        """Symbols of the given phrases, right-aligned in a matrix; 0 fills shorter ones."""
+        lengths = self.lengths[phrase][:, None]
+        back = np.arange(lengths.max(), 0, -1)
+        places = np.where(back <= lengths, self.end[phrase][:, None] - back, 0)
+        return np.where(back <= lengths, self.symbols[places], 0).astype(np.int64)
+
+
+def phrases_of(names: list[str], texts: pa.Array, window: int) -> Phrases:
     """All windows of ``window`` words; a shorter item is one phrase of its own."""
-    data, offsets = binary_column(pa.array(texts, pa.string()))
+    data, offsets = binary_column(texts)
     words = find_words(data, offsets, ALPHANUMERIC, lower=True)
     vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
     counts = words.counts()
@@ -50,12 +65,9 @@ def phrases_of(names: list[str], texts: list[str | None], window: int) -> Phrase
     item = np.repeat(np.arange(len(names)), per_item)
     at = np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
     lengths = np.minimum(counts[item], window)
-    last = words.first[item] + at + lengths
-    places = last[:, None] - np.arange(window, 0, -1)
-    inside = np.arange(window, 0, -1) <= lengths[:, None]
-    matrix = np.where(inside, symbols[np.where(inside, places, 0)] + 1, 0) if len(item) else \
-        np.zeros((0, window), dtype=np.int64)
-    return Phrases(vocabulary, matrix, lengths, item, names)
+    end = words.first[item] + at + lengths
+    return Phrases(vocabulary, (symbols + 1).astype(np.int32), end.astype(np.int32), lengths.astype(np.int32),
+                   item.astype(np.int32), names)
 
 
 def _search(symbols: np.ndarray, first: np.ndarray,
@@ -79,21 +91,20 @@ def _search(symbols: np.ndarray, first: np.ndarray,
     indexed[separator] = top
     used = np.zeros(top + 1, dtype=bool)
     used[indexed] = True
-    used[0] = True
-    possible = np.flatnonzero(used[phrases.words].all(axis=1))
+    possible = phrases.within(used)
     index = FMIndex(indexed, top)
-    low, high = index.search(phrases.words[possible], phrases.lengths[possible])
-    found = np.repeat(np.arange(len(possible)), high - low)
-    rows = np.arange(len(found)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
-    at = place[index.locate(rows)]
-    phrase = possible[found]
-    change = np.zeros(len(symbols) + 1, dtype=np.int64)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + phrases.lengths[phrase], -1)
-    hit = np.cumsum(change[:-1]) > 0
-    document = np.searchsorted(first, at, side="right") - 1
-    pairs = np.unique(document * len(phrases.names) + phrases.item[phrase])
-    return hit, pairs // len(phrases.names), pairs % len(phrases.names)
+    change, pairs = np.zeros(len(symbols) + 1, dtype=np.int64), [none]
+    for i in range(0, len(possible), PATTERNS_AT_ONCE):
+        phrase = possible[i:i + PATTERNS_AT_ONCE]
+        low, high = index.search(phrases.patterns(phrase), phrases.lengths[phrase])
+        found, nth = ragged(high - low)
+        at, phrase = place[index.locate(low[found] + nth)], phrase[found]
+        np.add.at(change, at, 1)
+        np.add.at(change, at + phrases.lengths[phrase], -1)
+        document = np.searchsorted(first, at, side="right") - 1
+        pairs.append(np.unique(document * len(phrases.names) + phrases.item[phrase]))
+    every = np.unique(np.concatenate(pairs))
+    return np.cumsum(change[:-1]) > 0, every // len(phrases.names), every % len(phrases.names)
 
 
 def _symbols(column: pa.Array, vocabulary: np.ndarray):
@@ -126,8 +137,9 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int,
     n = int(size // limit) + 1
     for block in range(n):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block) if n > 1 else items
-        rows = part.collect()
-        yield phrases_of([r.item for r in rows], [r.text for r in rows], window), block == n - 1
+        rows = part.toArrow().combine_chunks()
+        texts = pa.concat_arrays(rows.column("text").chunks or [pa.array([], pa.string())])
+        yield phrases_of(rows.column("item").to_pylist(), texts, window), block == n - 1
 
 
 _MARKS = "n_words long, spans array<array<int>>, items array<string>"
