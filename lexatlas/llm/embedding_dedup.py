@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 from lexatlas.llm.components import connected_components
 from lexatlas.llm.storage import stored
 
-TREES = 6
+TREES = 4
 LEAF_ROWS = 1000
 SAMPLE_ROWS = 20_000
+#: Sampled rows that each leaf still to be split gets on average; fewer would not split it.
+LEAF_SAMPLE = 128
 DIRECTIONS = 8
 #: A split must leave at most this share of a leaf's comparisons.
-MOST_WORK = 0.9
+MOST_WORK = 0.8
+#: How far from a split vectors still go to both sides, as a share of the typical
+#: distance along a projection between two vectors that just link.  Rows multiply
+#: with the spill at every level; a further tree finds what a narrow one parts.
+SPILL = 0.5
 
 #: Direction and both thresholds of each split; None for a leaf that stays whole.
 Forest = dict[int, tuple[int, float, float] | None]
@@ -252,9 +258,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
                        .select("leaf", "whole", "rows", F.col("party.met").alias("party"),
                                F.coalesce("party.rows", F.lit(0)).alias("party_rows")), "large-leaves")
         unsettled = large.filter("not whole").select("leaf", "rows")
-        total = unsettled.agg(F.sum("rows")).first()[0]
+        total, leaves = unsettled.agg(F.sum("rows"), F.count(F.lit(1))).first()
         if not total:
             break
+        sample_rows = max(sample_rows, leaves * LEAF_SAMPLE)
         chance = F.pmod(F.xxhash64("id", "leaf", F.lit(len(forest))), F.lit(total)) < sample_rows
         sample = (dealt.select("leaf", "id", "vector").filter(chance).join(unsettled, "leaf")
                   .select("leaf", "rows", "vector").toArrow())
@@ -262,7 +269,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
         for own in np.unique(leaf):
             part = sample.filter(pa.array(leaf == own))
             points = _unit(part.column("vector").combine_chunks())
-            spill = float(np.sqrt(2 * max(0.0, 1 - threshold) / points.shape[1]))
+            spill = SPILL * float(np.sqrt(2 * max(0.0, 1 - threshold) / points.shape[1]))
             if len(points) > 1:
                 grow(forest, int(own), points, part.column("rows")[0].as_py(), leaf_rows, spill)
         if len(forest) == before:
