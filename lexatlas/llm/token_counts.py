@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from lexatlas.session import path_exists
 
+#: Counts are remembered for so many words, none longer than MEMO_LENGTH: bounded memory in any script.
 MEMO_WORDS = 200_000
+MEMO_LENGTH = 40
 _CACHE = "tokenizer string, digest binary, n_tokens long"
 
 
@@ -46,6 +48,8 @@ def _sentencepiece_counter(model: bytes) -> Callable[[list[str]], list[int]]:
         return sum(map(size, text.split(" ")))
 
     def size(word: str) -> int:
+        if len(word) > MEMO_LENGTH:
+            return len(processor.encode(word))
         n = known.get(word)
         if n is None:
             if len(known) >= MEMO_WORDS:
