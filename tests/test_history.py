@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from fractions import Fraction
 
@@ -110,6 +111,34 @@ def test_contact_between_neighbours(spark):
     assert got == {("a", "b"): (2, 2, 0.9, 111), ("b", "c"): (2, 0, 0.1, 167), ("g", "h"): (1, 0, 0.5, 222)}
 
 
+@pytest.mark.parametrize("block_words", [300, 500_000])
+def test_contact_in_blocks(spark, block_words):
+    rng = random.Random(5)
+    places = {f"l{i:02d}": (rng.uniform(40, 70), rng.uniform(-180, 180) if i % 2 else rng.uniform(170, 179), rng.choice("FGH"))
+              for i in range(60)}
+    said = {i: {p: {"".join(rng.choice("abé") for _ in range(rng.choice([1, 4, 40]))) for _ in range(rng.choice([0, 1, 3]))}
+                for p in "pqr"} for i in places}
+    found = language_contact(
+        spark.createDataFrame([(SPOKEN, "d", "x", i, p, w, None, None) for i, own in said.items() for p, ws in own.items() for w in ws],
+                              FORMS),
+        spark.createDataFrame([(SPOKEN, "d", i, None, None, str(lat), str(lon), f) for i, (lat, lon, f) in places.items()], LANGUAGES),
+        spark.createDataFrame([(SPOKEN, "d", p, "", p) for p in "pqr"],
+                              "data_type string, dataset_name string, ID string, Name string, Concepticon_Gloss string"),
+        block_words=block_words)
+    expected = {}
+    for a, b in itertools.combinations(sorted(places), 2):
+        (p, x, f), (q, y, g) = places[a], places[b]
+        p, x, q, y = map(math.radians, (p, x, q, y))
+        km = 2 * 6371 * math.asin(math.sqrt(math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((y - x) / 2) ** 2))
+        best = [max(1 - edits(v, w) / max(len(v), len(w)) for v in said[a][c] for w in said[b][c])
+                for c in "pqr" if said[a][c] and said[b][c]]
+        if f != g and km <= 1000 and best:
+            expected[a, b] = (round(km, 6), len(best), sum(s >= 0.75 for s in best), round(sum(best) / len(best), 9))
+    rows = found.collect()
+    assert len(rows) == len(expected) > 50
+    assert {(r.a_id, r.b_id): (round(r.distance_km, 6), r.concepts, r.alike, round(r.mean_similarity, 9)) for r in rows} == expected
+
+
 def test_chains_of_codes_are_one_language(spark):
     chain = [(SPOKEN, "d", f"{(i * 37) % 101:03d}", f"g{i // 2}", f"i{(i + 1) // 2}", None, None, None) for i in range(60)]
     others = [(SPOKEN, "e", f"{i}", code, code, None, None, None) for i, code in enumerate([None, "", " ", None, "", " "])]
