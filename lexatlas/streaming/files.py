@@ -18,6 +18,8 @@ from lexatlas.operators.ingest import write_converted
 from lexatlas.session import path_exists
 from lexatlas.sources.cldf import parse_contents, table_name
 
+#: Size of the files that one micro-batch takes: each batch has a fixed cost, however small its files are.
+BATCH_BYTES = 256 * 1024 * 1024
 VERSION_KEY = F.struct("modified_at", "file_id")
 
 
@@ -65,12 +67,12 @@ def split_source(source: str) -> tuple[str, str | None]:
 
 
 def stream_ingest(spark: SparkSession, source: str, out_root: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Run the stream until the source is drained; return the latest version
     of every path with its row count (null when malformed)."""
     schema = spark.read.parquet(source).schema
     folder, pattern = split_source(source)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     stream = reader.parquet(folder)

@@ -209,3 +209,13 @@ def test_stream_restart_emits_each_reply_once(spark, root, stored, scratch):
     expected = [(rid, *classify_reply(t)) for rid, t in zip(stored.reply_id, stored.text)]
     assert first > 0
     assert_same_rows(final, expected)
+
+
+def test_stream_takes_small_files_together(spark, scratch):
+    from lexatlas.streaming.replies import stream_classify
+
+    # Made-up replies for the test.
+    for i in range(6):
+        spark.createDataFrame([(i, "hello")], "reply_id bigint, text string").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    assert stream_classify(spark, f"{scratch}/in", f"{scratch}/out").count() == 6
+    assert [f for f in os.listdir(f"{scratch}/out/_checkpoint/commits") if f.isdigit()] == ["0"]
