@@ -450,7 +450,9 @@ def scan_collection(spark: SparkSession, root: str, table: str, schema,
     """Read one table from every dataset of a collection tree.
 
     Datasets lacking any of the ``star`` tables are skipped; the folder
-    listing answers that without reading the other tables' rows.
+    listing answers that without reading the other tables' rows.  The names of
+    the datasets, which a listing holds anyway, go to every task, so the rows
+    stay where they are read and a large dataset never gathers in one task.
     """
     from pyspark.sql import types as T
 
@@ -462,5 +464,5 @@ def scan_collection(spark: SparkSession, root: str, table: str, schema,
     for other in star:
         present = (spark.read.schema(full).option("basePath", root).parquet(root)
                    .where(F.col("table") == other).select("data_type", "dataset_name").distinct())
-        rows = rows.join(present, ["data_type", "dataset_name"], "left_semi")
+        rows = rows.join(F.broadcast(present), ["data_type", "dataset_name"], "left_semi")
     return rows
