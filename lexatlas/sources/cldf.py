@@ -10,6 +10,8 @@ as arrays and are exploded by Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql import types as T
 
 from lexatlas.functions.csv_text import parse_csv, unique_names
 
+#: Characters of files that are parsed together.
+TEXT_AT_ONCE = 2_000_000
+
 PARSED_TYPE = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("error", T.StringType()),
@@ -26,19 +31,24 @@ PARSED_TYPE = T.StructType([
 ])
 
 
+def _parsed(contents: pd.Series) -> pd.DataFrame:
+    parsed = [parse_csv(text) for text in contents]
+    return pd.DataFrame({"ok": [p.ok for p in parsed], "error": [p.error for p in parsed], "header": [p.header for p in parsed],
+                         "names": [unique_names(p.header) if p.header is not None else None for p in parsed],
+                         "records": [p.records for p in parsed]})
+
+
 @F.pandas_udf(PARSED_TYPE)
-def parse_contents(content: pd.Series) -> pd.DataFrame:
-    """Parse each file's text into (ok, error, header, unique names, records)."""
-    ok, error, header, names, records = [], [], [], [], []
-    for text in content:
-        p = parse_csv(text)
-        ok.append(p.ok)
-        error.append(p.error)
-        header.append(p.header)
-        names.append(unique_names(p.header) if p.header is not None else None)
-        records.append(p.records)
-    return pd.DataFrame({"ok": ok, "error": error, "header": header, "names": names,
-                         "records": records})
+def parse_contents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Parse each file's text into (ok, error, header, unique names, records).
+
+    Parsed records take many times the memory of their text, so a batch of
+    files is parsed and handed on in portions of about ``TEXT_AT_ONCE`` characters.
+    """
+    for contents in batches:
+        portion = contents.str.len().fillna(0).cumsum() // TEXT_AT_ONCE
+        for _, some in contents.groupby(portion.to_numpy()):
+            yield _parsed(some)
 
 
 # Spark may evaluate a deterministic function again for each filter on its result.
