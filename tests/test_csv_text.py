@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from lexatlas.functions.csv_text import parse_csv, table_columns, unique_names
+from lexatlas.sources import cldf
 
 
 def test_quotes_commas_and_line_breaks():
@@ -42,3 +45,12 @@ def test_unique_names():
 def test_table_columns_differ_without_case_and_avoid_reserved_names():
     assert table_columns(["Name", "name", "a", "a.1", "A"]) == ["Name", "name.1", "a", "a.1", "A.2"]
     assert table_columns(["dataset_name", "ID"], ("dataset_name",)) == ["dataset_name.1", "ID"]
+
+
+def test_large_files_are_parsed_one_after_the_other():
+    texts = pd.Series(["a\n" + "x\n" * cldf.TEXT_AT_ONCE, "b\n1", None, "c,c\n" + "y\n" * cldf.TEXT_AT_ONCE])
+    parts = list(cldf.parse_contents.func(iter([texts, texts[1:2]])))
+    assert len(parts) > 2 and max(len(p) for p in parts) < 4
+    found = pd.concat(parts)
+    assert found["header"].tolist() == [["a"], ["b"], None, ["c", "c"], ["b"]]
+    assert found["ok"].tolist() == [True, True, False, True, True]
