@@ -87,7 +87,7 @@ def lexical_rows(forms: DataFrame, languages: DataFrame, parameters: DataFrame,
 
 def lexical_join(forms: DataFrame, languages: DataFrame, parameters: DataFrame) -> DataFrame:
     """One row per form with its language and concept, all data types."""
-    rows = lexical_rows(forms, languages, parameters, parameters_first=False)
+    rows = lexical_rows(forms, languages, parameters)
     return rows.select("data_type", "dataset_name", "form_id", "Value", "Form",
                        "language_id", "Name", "Glottocode", "Latitude", "Longitude",
                        "parameter_id", "parameter_name", "Concepticon_Gloss")
