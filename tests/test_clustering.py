@@ -248,3 +248,22 @@ def test_tree_on_stored_languages_equals_kruskal(spark, data_dir, scale):
     _, _, expected = _brute(sets)
     assert sorted((r.a, r.b, round(r.w, 12)) for r in tree) == sorted(
         (i, j, round(w, 12)) for i, j, w in expected)
+
+
+def _forest_sizes(monkeypatch):
+    """The numbers of edges that the rounds of the spanning tree begin with, for languages in two parts."""
+    whole, seen = cl.minimum_spanning_forest, []
+    monkeypatch.setattr(cl, "PARTS", 2, raising=False)
+    monkeypatch.setattr(cl, "minimum_spanning_forest", lambda v, e: (seen.append(e.count()), whole(v, e))[1])
+    return seen
+
+
+def test_parts_of_several_blocks_equal_kruskal(spark, monkeypatch):
+    sets, seen = _planted(), _forest_sizes(monkeypatch)
+    lsets = cl.language_sets(_wordlist(spark, sets)).checkpoint()
+    cores = cl.core_distances(lsets, 3, block_size=4).checkpoint()
+    _, core, expected = _brute(sets)
+    assert [round(r.core_distance, 12) for r in cores.orderBy("id").collect()] == [round(c, 12) for c in core]
+    tree = cl.reachability_tree(lsets, cores, block_size=4).collect()
+    assert sorted((r.a, r.b, round(r.w, 12)) for r in tree) == sorted((i, j, round(w, 12)) for i, j, w in expected)
+    assert seen[0] < 2 * len(sets)  # one forest for every two parts, not for every two blocks
