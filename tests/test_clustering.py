@@ -267,3 +267,11 @@ def test_parts_of_several_blocks_equal_kruskal(spark, monkeypatch):
     tree = cl.reachability_tree(lsets, cores, block_size=4).collect()
     assert sorted((r.a, r.b, round(r.w, 12)) for r in tree) == sorted((i, j, round(w, 12)) for i, j, w in expected)
     assert seen[0] < 2 * len(sets)  # one forest for every two parts, not for every two blocks
+
+
+def test_clusters_of_languages_in_parts(spark, monkeypatch):
+    sets, seen = _planted(), _forest_sizes(monkeypatch)
+    out = cl.cluster_languages(_wordlist(spark, sets), 5, 3, block_size=4).orderBy("Glottocode").collect()
+    groups = [{r.cluster_id for r in out[7 * g:7 * g + 7]} for g in range(4)]
+    assert all(len(g) == 1 for g in groups) and len(set.union(*groups) - {-1}) == 4
+    assert seen[0] < 2 * len(sets)
