@@ -275,3 +275,10 @@ def test_clusters_of_languages_in_parts(spark, monkeypatch):
     groups = [{r.cluster_id for r in out[7 * g:7 * g + 7]} for g in range(4)]
     assert all(len(g) == 1 for g in groups) and len(set.union(*groups) - {-1}) == 4
     assert seen[0] < 2 * len(sets)
+
+
+def test_summary_of_languages_in_parts(spark, monkeypatch):
+    sets, seen = _planted(), _forest_sizes(monkeypatch)
+    (summary,) = cl.cluster_summary(cl.cluster_languages(_wordlist(spark, sets), 5, 3, block_size=4)).collect()
+    assert summary.total_clusters == 4 and summary.clustered_languages + summary.noise_points == len(sets)
+    assert seen[0] < 2 * len(sets)
