@@ -50,7 +50,7 @@ def preview_table_job(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_wordlist_job(spark: SparkSession, root: str) -> DataFrame:
     """Long-wordlist names for the headers of every good fetched file."""
-    return ig.normalize_wordlist(cldf.parsed_files(_files(spark, root)))
+    return ig.normalize_wordlist(cldf.parsed_headers(_files(spark, root)))
 
 
 def ingest_cldf_datasets_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

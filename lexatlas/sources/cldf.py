@@ -51,6 +51,17 @@ def parse_contents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             yield _parsed(some)
 
 
+HEADER_TYPE = T.StructType([PARSED_TYPE["ok"], PARSED_TYPE["header"]])
+
+
+@F.pandas_udf(HEADER_TYPE)
+def parse_headers(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Parse each file's whole text into (ok, header), holding the records of one file at a time."""
+    for contents in batches:
+        found = [(p.ok, p.header) for p in map(parse_csv, contents)]
+        yield pd.DataFrame(found, columns=["ok", "header"])
+
+
 # Spark may evaluate a deterministic function again for each filter on its result.
 parse_once = parse_contents.asNondeterministic()
 
@@ -76,6 +87,12 @@ def parsed_files(files: DataFrame) -> DataFrame:
                     "modified_at", "file_id", "parsed.*"))
 
 
+def parsed_headers(files: DataFrame) -> DataFrame:
+    """Latest versions without their records: path, ok, header."""
+    parsed = latest_files(files).withColumn("parsed", parse_headers.asNondeterministic()(F.col("content")))
+    return parsed.select("path", "parsed.*")
+
+
 def records_of(parsed: DataFrame) -> DataFrame:
     """One row per data record of a well-formed file: record is 1-based."""
     return (parsed.where("ok")

@@ -54,3 +54,11 @@ def test_large_files_are_parsed_one_after_the_other():
     found = pd.concat(parts)
     assert found["header"].tolist() == [["a"], ["b"], None, ["c", "c"], ["b"]]
     assert found["ok"].tolist() == [True, True, False, True, True]
+
+
+def test_headers_come_without_records():
+    texts = pd.Series([" a ,b\n" + "x\n" * 1000, "a\n1,2", None, 'a\n"x'])
+    (found,) = cldf.parse_headers.func(iter([texts]))
+    assert found.columns.tolist() == ["ok", "header"]
+    assert found["ok"].tolist() == [True, False, False, False]
+    assert found["header"].tolist() == [[" a ", "b"], None, None, None]
