@@ -28,8 +28,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node links to one other at most, and that one to none: no star would change them."""
+    ends = links.select("a", F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    return ends.groupBy("a").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).filter(
+        "ups > 1 or (ups > 0 and least = 0)").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,11 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     def rounds() -> DataFrame:
         now = stored(links.select("a", "b").filter("a != b").distinct(), "links")
-        state = _state(now)
         while True:
             now = stored(_small_star(_large_star(now)), "links")
-            before, state = state, _state(now)
-            if state == before:
+            if _settled(now):
                 return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
     return stored_alone(rounds, "components")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lexatlas.llm import ngram_join
+from lexatlas.llm import components, ngram_join
 from lexatlas.llm.components import connected_components
 from lexatlas.llm.ngram_join import similar_documents
 
@@ -85,3 +85,11 @@ def test_components_of_chains_and_stars(spark):
            connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 10 for i in range(10, 61)} | {i: 100 for i in range(100, 140)} or got == (
         {i: 10 for i in range(11, 61)} | {i: 100 for i in range(101, 140)})
+
+
+def test_components_need_no_round_to_see_that_they_are_settled(spark, monkeypatch):
+    stored, names = components.stored, []
+    monkeypatch.setattr(components, "stored", lambda df, name: (names.append(name), stored(df, name))[1])
+    links = spark.createDataFrame([(1, 2), (1, 3), (5, 4)], "a long, b long")
+    assert {tuple(r) for r in connected_components(links).collect()} == {(2, 1), (3, 1), (5, 4)}
+    assert len(names) == 2  # the links and one round
