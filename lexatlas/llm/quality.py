@@ -26,6 +26,8 @@ WIDTH = 2.5
 RIDGE = 1e-3
 SUM_PARTITIONS = 32
 CALIBRATION_STEPS = 2000
+TEXT_BYTES_AT_ONCE = 256 << 10
+ROWS_AT_ONCE = 1024
 
 
 def _table(characters: bytes) -> np.ndarray:
@@ -49,10 +51,13 @@ STATISTICS = len(_CLASSES) + 7
 
 
 def text_statistics(column: pa.Array) -> np.ndarray:
-    """One row of statistics per text: shares of character classes, and of repeated words."""
+    """One row of statistics per text: shares of character classes, and of repeated words.
+
+    Texts are read a few at a time, since the arrays over their bytes take many times their room.
+    """
     data, offsets = binary_column(column)
     out = np.zeros((len(offsets) - 1, STATISTICS), dtype=np.float64)
-    for i, j in slices(offsets):
+    for i, j in slices(offsets, TEXT_BYTES_AT_ONCE):
         part, bounds = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
         size = np.maximum(np.diff(bounds), 1)
         for k, table in enumerate(_CLASSES):
@@ -93,7 +98,10 @@ class QualityModel:
         return np.hstack((np.ones((len(waves), 1)), waves))
 
     def raw(self, statistics: np.ndarray) -> np.ndarray:
-        return np.clip(self.features(statistics) @ self.weights, 0, 1)
+        out = np.empty(len(statistics))
+        for i in range(0, len(out), ROWS_AT_ONCE):
+            out[i:i + ROWS_AT_ONCE] = self.features(statistics[i:i + ROWS_AT_ONCE]) @ self.weights
+        return np.clip(out, 0, 1)
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         return np.clip(np.interp(self.raw(statistics), *self.steps), 0, 1)
@@ -127,8 +135,10 @@ def _sums(fit: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
         for batch in batches:
-            x = model.features(_matrix(batch.column(0)))
-            total += x.T @ np.hstack((x, batch.column(1).to_numpy()[:, None]))
+            rows, y = _matrix(batch.column(0)), batch.column(1).to_numpy()
+            for i in range(0, len(rows), ROWS_AT_ONCE):
+                x = model.features(rows[i:i + ROWS_AT_ONCE])
+                total += x.T @ np.hstack((x, y[i:i + ROWS_AT_ONCE, None]))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
 
     parts = fit.select("statistics", "y").coalesce(SUM_PARTITIONS).mapInArrow(run, "total binary").collect()

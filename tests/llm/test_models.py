@@ -2,13 +2,15 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lexatlas.llm.language_id import ORDER, combine, identify_language, kneser_ney
-from lexatlas.llm.quality import isotonic, score_quality
+from lexatlas.llm.quality import FEATURES, STATISTICS, QualityModel, isotonic, score_quality, text_statistics
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,18 @@ def test_quality_of_unseen_documents(spark, tables):
     assert score_quality(odd.limit(0), labels).count() == 0
 
 
+def test_scoring_many_texts_takes_little_memory():
+    texts = pa.array(["some words, 12 of them\n" * 90] * 4000)
+    model = QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS), np.ones(FEATURES + 1) / 50)
+    model.score(text_statistics(texts[:9]))
+    tracemalloc.start()
+    scores = model.score(text_statistics(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 4000 and np.allclose(scores, scores[0])
+    assert peak < 4 * texts.nbytes
+
+
 def test_isotonic_steps_do_not_fall():
     rng = random.Random(3)
     y = np.array([rng.random() for _ in range(50)])
