@@ -5,11 +5,15 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import tracemalloc
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lexatlas.functions.linkage import word_distances
+from lexatlas.functions.linkage import average_linkage_of_words, word_distances
+from lexatlas.operators import cognates
 from lexatlas.operators.cognates import cognate_trees, detect_cognates
 from lexatlas.operators.contact import language_contact
 from lexatlas.operators.unified import same_languages
@@ -62,6 +66,45 @@ def test_cognate_sets(spark, seed):
     assert got == expected
 
 
+def sets_by_definition(words):
+    """For each word the name of its set."""
+    own = {w: w.split() for w in words}
+    far = {(x, y): Fraction(edits(own[x], own[y]), max(len(own[x]), len(own[y]))) for x in own for y in own}
+    groups, _ = joins(own, lambda x, y: far[x, y], Fraction(1, 2))
+    return {w: name for name, group in groups.items() for w in group}
+
+
+def test_equally_near_sets_join_by_name():
+    words = sorted(" ".join(w) for w in (
+        "a aa aba aaabb baaabab baaabb baabab abaabaa aabbaba aabbba bababa bbaa bbaaab "
+        "abb bbb abbab abbb abbbb abbbabb b bab").split())
+    found = average_linkage_of_words(pa.array(words), np.array([0, len(words)]), 0.5)
+    assert {w: words[i] for w, i in zip(words, found, strict=True)} == sets_by_definition(words)
+
+
+@pytest.mark.parametrize("at_once", [1, 100, 20_000])
+def test_cognate_sets_of_many_concepts(monkeypatch, at_once):
+    monkeypatch.setattr(cognates, "WORDS_AT_ONCE", at_once)
+    rng = random.Random(4)
+    said = {(d, p): {" ".join(rng.choice("abcdé") for _ in range(rng.choice([1, 3, 4, 5, 6, 7]))) for _ in range(many)}
+            for d, p, many in [("d", None, 9), ("d", "p", 90), ("d", "q", 1), ("e", "q", 30), ("f", "q", 20)]}
+    rows = pa.Table.from_pylist([{"dataset_name": d, "Parameter_ID": p, "word": w} for (d, p), ws in said.items() for w in sorted(ws)])
+    batches = [b for out in cognates._cognate_sets(0.5)(iter(rows.to_batches(7))) for b in out.to_pylist()]
+    assert [(r["dataset_name"], r["Parameter_ID"], r["word"], r["cognate_set"]) for r in batches] == [
+        (d, p, w, name) for (d, p), ws in said.items() for w, name in sorted(sets_by_definition(ws).items())]
+
+
+def test_large_concept_remembers_only_near_words():
+    rng = random.Random(6)
+    words = sorted({" ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8)) for _ in range(6_000)})
+    tracemalloc.start()
+    found = average_linkage_of_words(pa.array(words), np.array([0, len(words)]), 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) > len(set(found.tolist())) > 1
+    assert peak < 4 * len(words) ** 2
+
+
 def test_word_distances_across_blocks():
     rng = random.Random(8)
     words = [" ".join(rng.choice("abc") for _ in range(rng.choice([1, 2, 5, 9, 40]))) for _ in range(300)]
